@@ -1,0 +1,39 @@
+"""Where jobs put the folders they write: stores, quarantines, topics and stream checkpoints.
+
+Everything goes under the session's checkpoint directory, which on a cluster
+names a shared folder that survives the loss of any executor. Each run takes
+a fresh, uniquely named subfolder and never removes anything it did not make.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's reliable checkpoint directory.
+
+    When none is configured and Spark runs in local mode (tests, a laptop), a
+    fresh local folder is made and set. On a cluster a missing setting is an
+    error: a machine-local folder would not survive losing that machine.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="plateline-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+
+
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused folder path for one run of one job (created by whoever writes to it)."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
