@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from plateline.schema import PLAY_FILE_SCHEMA, PLAYERS_SCHEMA
 
 # CSV options that keep every byte of a field: Excel-style doubled quotes, no
-# trimming, an unquoted empty field is null and a quoted empty field is ''.
+# trimming, an unquoted empty field is null and a quoted empty field ("") is ''.
+# The parser reports an unquoted empty field as its null marker and a quoted one
+# as the empty value; with the default marker '' both would turn null, so the
+# marker is a control character that text fields never consist of.
+CSV_NULL_MARKER = "\u0001"
 CSV_TEXT_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": CSV_NULL_MARKER,
     "multiLine": "false",
     "mode": "PERMISSIVE",
 }
