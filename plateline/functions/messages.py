@@ -47,9 +47,9 @@ def stats_body(value: Column | str = "value") -> Column:
 def token_flags(stats: Column | str = "stats", legacy_triples: bool = False) -> dict[str, Column]:
     """Ten booleans, one per counter, each true when its token occurs in the stats text.
 
-    With ``legacy_triples`` the triple flag tests for the double token, as the
-    original live consumer did, so a live double also counts as a triple and a
-    live triple is lost.
+    With ``legacy_triples`` the triple flag tests for the double token, the
+    legacy consumer's rule, so a live double also counts as a triple and a live
+    triple is lost.
     """
     s = _col(stats)
     flags = {c: s.contains(TOKENS[c]) for c in COUNTERS}
