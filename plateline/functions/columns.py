@@ -1,7 +1,10 @@
 """Column expressions shared by the batch, report and streaming jobs.
 
 All are built-in Spark expressions, so they stay inside whole-stage code
-generation and work the same on batch and streaming DataFrames.
+generation and work the same on batch and streaming DataFrames. The wide
+report expressions are also available as SQL expression text (the ``*_sql``
+builders): a DataFrame with dozens of such columns is then defined in a
+handful of calls into the JVM instead of thousands.
 """
 
 from __future__ import annotations
@@ -41,61 +44,70 @@ def is_set(c: Column | str) -> Column:
     return c.isNotNull() & ~c.isin("", "0")
 
 
-def zero(c: Column | str) -> Column:
+def zero_sql(expr: str) -> str:
     """An absent counter cell reads as 0."""
-    return F.coalesce(_col(c), F.lit(0).cast("bigint"))
+    return f"coalesce({expr}, CAST(0 AS BIGINT))"
 
 
-def zero_filled_counters(counters: list[str] = COUNTERS) -> dict[str, Column]:
-    return {c: zero(c) for c in counters}
+def zero(c: str) -> Column:
+    return F.expr(zero_sql(f"`{c}`"))
 
 
-def total_walks(walk: Column | str = "walk", iw: Column | str = "iw") -> Column:
+def total_walks_sql(walk: str = "walk", iw: str = "iw") -> str:
     """The report's BB: unintentional plus intentional walks."""
-    return zero(walk) + zero(iw)
+    return f"{zero_sql(walk)} + {zero_sql(iw)}"
+
+
+def total_walks(walk: str = "walk", iw: str = "iw") -> Column:
+    return F.expr(total_walks_sql(walk, iw))
 
 
-def hits(
-    h1b: Column | str = "h1b",
-    h2b: Column | str = "h2b",
-    h3b: Column | str = "h3b",
-    hr: Column | str = "hr",
-) -> Column:
+def hits_sql(h1b: str = "h1b", h2b: str = "h2b", h3b: str = "h3b", hr: str = "hr") -> str:
     """Singles, doubles, triples and home runs: the batting average's numerator."""
-    return zero(h1b) + zero(h2b) + zero(h3b) + zero(hr)
+    return " + ".join(zero_sql(c) for c in (h1b, h2b, h3b, hr))
 
 
-def batting_average(hit_count: Column, at_bats: Column | str = "ab") -> Column:
+def hits(h1b: str = "h1b", h2b: str = "h2b", h3b: str = "h3b", hr: str = "hr") -> Column:
+    return F.expr(hits_sql(h1b, h2b, h3b, hr))
+
+
+def batting_average_sql(hit_count: str | None = None, at_bats: str = "ab") -> str:
     """Unrounded hits per at-bat; null when there are no at-bats."""
-    ab = zero(at_bats)
-    return F.when(ab > 0, F.try_divide(hit_count.cast("double"), ab.cast("double")))
+    hit_count = hit_count or hits_sql()
+    ab = zero_sql(at_bats)
+    return f"CASE WHEN {ab} > 0 THEN try_divide(CAST({hit_count} AS DOUBLE), CAST({ab} AS DOUBLE)) END"
+
+
+def batting_average(hit_count: str | None = None, at_bats: str = "ab") -> Column:
+    return F.expr(batting_average_sql(hit_count, at_bats))
 
 
-def significant_text(x: Column, digits: int = 15) -> Column:
+def significant_text_sql(x: str, digits: int = 15) -> str:
     """Print a double like C's ``%.<digits>g``: ``digits`` significant digits, trailing
     zeros and a trailing point removed, exponent form outside [1e-4, 1e<digits>).
 
     ``format_number`` rounds the exact binary value, so the last digit agrees
     with C's printf where ``format_string('%.15g')`` does not.
     """
-    magnitude = F.floor(F.log10(F.abs(x)))
-    fixed = F.regexp_replace(
-        F.call_function("format_number", x, (F.lit(digits - 1) - magnitude).cast("int")),
-        ",",
-        "",
-    )
-    fixed = F.regexp_replace(F.regexp_replace(fixed, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    scientific = F.regexp_replace(
-        F.format_string(f"%.{digits - 1}e", x), r"\.?0+e", "e"
-    )
+    magnitude = f"floor(log10(abs({x})))"
+    fixed = f"regexp_replace(format_number({x}, CAST({digits - 1} - {magnitude} AS INT)), ',', '')"
+    fixed = f"regexp_replace(regexp_replace({fixed}, '([.][0-9]*?)0+$', '$1'), '[.]$', '')"
+    scientific = f"regexp_replace(format_string('%.{digits - 1}e', {x}), '[.]?0+e', 'e')"
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(x == 0, F.lit("0"))
-        .when((magnitude < -4) | (magnitude >= digits), scientific)
-        .otherwise(fixed)
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {x} = 0 THEN '0' "
+        f"WHEN {magnitude} < -4 OR {magnitude} >= {digits} THEN {scientific} ELSE {fixed} END"
     )
 
 
-def average_text(avg: Column) -> Column:
+def average_text_sql(avg: str) -> str:
     """Display form of a batting average: ``'-'`` without at-bats, else 15 significant digits."""
-    return F.coalesce(significant_text(avg, 15), F.lit("-"))
+    return f"coalesce({significant_text_sql(avg, 15)}, '-')"
+
+
+def average_text(avg: str) -> Column:
+    """``avg`` is a column name or SQL expression text."""
+    return F.expr(average_text_sql(avg))
+
+
+def zero_filled_counters(counters: list[str] = COUNTERS) -> dict[str, Column]:
+    return {c: zero(c) for c in counters}

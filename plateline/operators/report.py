@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import (
-    average_text,
-    batting_average,
-    hits,
+    average_text_sql,
+    batting_average_sql,
     matchup_key,
-    total_walks,
+    total_walks_sql,
     zero,
+    zero_sql,
 )
 from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
 from plateline.schema import COUNTERS, REPORT_COUNTERS, REPORT_SEASONS, STATS_COLUMNS, TOTAL_LABEL
@@ -66,18 +66,21 @@ def seasons_wide(
         rows = rows.where(F.col("season").isin(list(seasons)))
         wanted = bounded(keys.select("matchup").distinct(), max_broadcast_rows)
         rows = rows.join(wanted, "matchup", "left_semi")
-    sums = [
-        F.sum(F.when(F.col("season") == F.lit(s), zero(c)).otherwise(F.lit(0).cast("bigint"))).alias(_wide(c, s))
+    return rows.groupBy("matchup").agg(*_season_sums(seasons))
+
+
+def _season_sums(seasons: tuple[int, ...]) -> list[Column]:
+    """``<counter>_<season>``: the counter summed over rows of that season (nulls as 0)."""
+    return [
+        F.expr(f"sum(CASE WHEN season = {s} THEN {zero_sql(c)} ELSE CAST(0 AS BIGINT) END) AS {_wide(c, s)}")
         for s in seasons
         for c in COUNTERS
     ]
-    return rows.groupBy("matchup").agg(*sums)
 
 
-def _line(year: Column, season: Column, values: dict[str, Column]) -> Column:
-    return F.struct(
-        year.alias("year"), season.alias("season"), *[values[c].alias(c) for c in COUNTERS]
-    )
+def _line_sql(year: str, season: str, values: dict[str, str]) -> str:
+    fields = ", ".join(f"'{c}', {values[c]}" for c in COUNTERS)
+    return f"named_struct('year', {year}, 'season', {season}, {fields})"
 
 
 def season_and_total_lines(
@@ -89,35 +92,31 @@ def season_and_total_lines(
     """
     lines = []
     for s in seasons:
-        values = {c: F.coalesce(F.col(_wide(c, s)), F.lit(0).cast("bigint")) for c in COUNTERS}
-        lines.append(_line(F.lit(str(s)), F.lit(s), values))
+        values = {c: zero_sql(_wide(c, s)) for c in COUNTERS}
+        lines.append(_line_sql(f"'{s}'", f"CAST({s} AS INT)", values))
     if total:
-        values = {}
-        for c in COUNTERS:
-            parts = [F.coalesce(F.col(_wide(c, s)), F.lit(0).cast("bigint")) for s in seasons]
-            acc = parts[0]
-            for p in parts[1:]:
-                acc = acc + p
-            values[c] = acc
-        lines.append(_line(F.lit(TOTAL_LABEL), F.lit(None).cast("int"), values))
-    return wide.select(*keep, F.inline(F.array(*lines)))
-
-
-def report_columns() -> list[Column]:
-    """Report counters: bb combines both walks; avg and its display text follow."""
-    avg = batting_average(hits(), "ab")
-    out = []
-    for c in REPORT_COUNTERS:
-        out.append((total_walks() if c == "bb" else F.col(c)).alias(c))
-    out.append(avg.alias("avg"))
-    out.append(average_text(avg).alias("avg_text"))
+        values = {c: " + ".join(zero_sql(_wide(c, s)) for s in seasons) for c in COUNTERS}
+        lines.append(_line_sql(f"'{TOTAL_LABEL}'", "CAST(NULL AS INT)", values))
+    return wide.selectExpr(*[f"`{k}`" for k in keep], f"inline(array({', '.join(lines)}))")
+
+
+def report_columns() -> list[str]:
+    """Report counters as SQL select items: bb combines both walks; avg follows."""
+    out = [f"{total_walks_sql()} AS bb" if c == "bb" else c for c in REPORT_COUNTERS]
+    out.append(f"{batting_average_sql()} AS avg")
     return out
 
 
+def report_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Counter lines as report lines: ``keep`` columns, report counters, avg and its text."""
+    with_avg = lines.selectExpr(*[f"`{k}`" for k in keep], *report_columns())
+    return with_avg.selectExpr("*", f"{average_text_sql('avg')} AS avg_text")
+
+
 def stat_lines(stats: DataFrame) -> DataFrame:
     """Each stored row as a report line: year text, report counters, average."""
     filled = zero_fill(stats).withColumn("year", F.col("season").cast("string"))
-    return filled.select("matchup", "year", *report_columns())
+    return report_lines(filled, ["matchup", "year"])
 
 
 def season_grid(
@@ -169,7 +168,7 @@ def matchup_report(
 ) -> DataFrame:
     """Season lines and a total line for every requested pair, ordered by pair then year."""
     lines = with_totals(stats, requests, seasons, max_broadcast_rows)
-    report = lines.select("batter", "pitcher", "year", *report_columns())
+    report = report_lines(lines, ["batter", "pitcher", "year"])
     if ordered:
         report = report.orderBy(
             "batter", "pitcher", (F.col("year") == F.lit(TOTAL_LABEL)), "year"
@@ -181,7 +180,7 @@ def report_all_matchups(stats: DataFrame, seasons: tuple[int, ...] = REPORT_SEAS
     """The report for every stored matchup string (any season), without a request list."""
     wide = seasons_wide(stats, seasons)
     lines = season_and_total_lines(wide, ["matchup"], seasons)
-    return lines.select("matchup", "year", *report_columns())
+    return report_lines(lines, ["matchup", "year"])
 
 
 def report_one_matchup(
@@ -193,17 +192,11 @@ def report_one_matchup(
     when no stored row matches.
     """
     rows = lookup_matchup(stats, batter, pitcher).where(F.col("season").isin(list(seasons)))
-    sums = [
-        F.coalesce(
-            F.sum(F.when(F.col("season") == F.lit(s), zero(c)).otherwise(F.lit(0).cast("bigint"))),
-            F.lit(0).cast("bigint"),
-        ).alias(_wide(c, s))
-        for s in seasons
-        for c in COUNTERS
-    ]
-    wide = rows.agg(*sums).select(F.lit(batter).alias("batter"), F.lit(pitcher).alias("pitcher"), "*")
+    wide = rows.agg(*_season_sums(seasons)).select(
+        F.lit(batter).alias("batter"), F.lit(pitcher).alias("pitcher"), "*"
+    )
     lines = season_and_total_lines(wide, ["batter", "pitcher"], seasons)
-    return lines.select("batter", "pitcher", "year", *report_columns())
+    return report_lines(lines, ["batter", "pitcher", "year"])
 
 
 def player_season_totals(stats: DataFrame, role: str) -> DataFrame:
@@ -214,13 +207,7 @@ def player_season_totals(stats: DataFrame, role: str) -> DataFrame:
         .groupBy("season", name)
         .agg(*[F.sum(zero(c)).alias(c) for c in COUNTERS])
     )
-    avg = batting_average(hits(), "ab")
-    return summed.select(
-        "season",
-        name,
-        *[(total_walks() if c == "bb" else F.col(c)).alias(c) for c in REPORT_COUNTERS],
-        avg.alias("avg"),
-    )
+    return summed.selectExpr("season", name, *report_columns())
 
 
 def current_stats(stats: DataFrame, live: DataFrame) -> DataFrame:

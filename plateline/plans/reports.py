@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateline.functions.columns import average_text, batting_average as average, hits as hit_count
-from plateline.functions.columns import total_walks as walks
+from plateline.functions.columns import average_text_sql, batting_average_sql, hits, total_walks
 from plateline.operators import audits, report
 from plateline.operators.ordering import with_row_position
 from plateline.schema import COUNTERS, REPORT_SEASONS, STATS_COLUMNS
@@ -82,18 +81,18 @@ def stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batting_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    avg = average(hit_count(), "ab")
-    return _stats(spark, tables_dir).select(
-        "season", "matchup", avg.alias("avg"), average_text(avg).alias("avg_text")
-    )
+    with_avg = _stats(spark, tables_dir).selectExpr("season", "matchup", f"{batting_average_sql()} AS avg")
+    return with_avg.selectExpr("*", f"{average_text_sql('avg')} AS avg_text")
 
 
-def hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stats(spark, tables_dir).select("season", "matchup", hit_count().alias("hits"))
+def hit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored line's hits (the average's numerator); registered as ``hits``."""
+    return _stats(spark, tables_dir).select("season", "matchup", hits().alias("hits"))
 
 
-def total_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stats(spark, tables_dir).select("season", "matchup", walks().alias("bb"))
+def walk_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored line's walks of both kinds (the report's BB); registered as ``total_walks``."""
+    return _stats(spark, tables_dir).select("season", "matchup", total_walks().alias("bb"))
 
 
 def zero_fill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plateline.functions.columns import matchup_key
 from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
 from plateline.operators.messages import countable
-from plateline.operators.report import report_columns, season_and_total_lines
+from plateline.operators.report import report_lines, season_and_total_lines
 from plateline.schema import COUNTERS, REPORT_SEASONS
 
 
@@ -44,7 +44,7 @@ def answer_requests(
     found = wide.join(keys, "matchup", "left_semi")
     joined = asked.join(found, "matchup", "left")
     lines = season_and_total_lines(joined, ["request_id", "batter", "pitcher"], seasons)
-    return lines.select("request_id", "batter", "pitcher", "year", *report_columns())
+    return report_lines(lines, ["request_id", "batter", "pitcher", "year"])
 
 
 def answers_writer(

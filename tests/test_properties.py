@@ -62,11 +62,11 @@ def test_average_text_matches_c_printf(spark):
     pairs = [(h, ab) for ab in range(1, 320) for h in range(0, ab + 1)]
     pairs = rng.sample(pairs, 4000) + [(13, 19), (1, 3), (3, 4), (0, 5), (5, 5), (7, 3), (1, 20000), (1, 7)]
     df = spark.createDataFrame(pairs, "h long, ab long")
-    out = df.select("h", "ab", average_text(F.col("h").cast("double") / F.col("ab")).alias("t")).collect()
+    out = df.select("h", "ab", average_text("CAST(h AS DOUBLE) / ab").alias("t")).collect()
     for r in out:
         want = "%.15g" % (r["h"] / r["ab"])
         assert r["t"] == want, (r["h"], r["ab"], r["t"], want)
-    assert spark.range(1).select(average_text(F.lit(None).cast("double"))).first()[0] == "-"
+    assert spark.range(1).select(average_text("CAST(NULL AS DOUBLE)")).first()[0] == "-"
 
 
 @pytest.mark.parametrize("job", ["season_counters"])
