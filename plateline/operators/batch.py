@@ -135,7 +135,13 @@ def season_counters(
         ).where(F.col("name").isNotNull()),
         max_broadcast_rows,
     )
-    b = names.select(F.col("id").alias("batter"), F.col("name").alias("batter_name"))
-    p = names.select(F.col("id").alias("pitcher"), F.col("name").alias("pitcher_name"))
-    named = by_ids.join(b, "batter", "inner").join(p, "pitcher", "inner")
+    # Both roles join the same broadcast relation, renamed only after each join,
+    # so the roster is broadcast once and the second join reuses that exchange.
+    b, p = names.alias("b"), names.alias("p")
+    named = (
+        by_ids.join(b, F.col("batter") == F.col("b.id"), "inner")
+        .select(*by_ids.columns, F.col("b.name").alias("batter_name"))
+        .join(p, F.col("pitcher") == F.col("p.id"), "inner")
+        .select(*by_ids.columns, "batter_name", F.col("p.name").alias("pitcher_name"))
+    )
     return sum_named_outcomes(named)

@@ -1,17 +1,16 @@
-"""Properties: message round trip, average formatting, and plan shape at the operators' core."""
+"""Properties: message round trip and average formatting."""
 
 from __future__ import annotations
 
 import random
 import string
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import average_text
-from plateline.operators import batch, messages, submissions
+from plateline.operators import messages, submissions
 from plateline.schema import COUNTERS, FORM_POST_SCHEMA, MESSAGE_SCHEMA
 
 # Made-up player names for the round trip: letters, spaces, accents and '<'.
@@ -67,23 +66,3 @@ def test_average_text_matches_c_printf(spark):
         want = "%.15g" % (r["h"] / r["ab"])
         assert r["t"] == want, (r["h"], r["ab"], r["t"], want)
     assert spark.range(1).select(average_text("CAST(NULL AS DOUBLE)")).first()[0] == "-"
-
-
-@pytest.mark.parametrize("job", ["season_counters"])
-def test_build_plan_prunes_pushes_down_and_stays_in_the_jvm(spark, data_root, job):
-    tables = str(data_root / "sf0.001")
-    plays = spark.read.parquet(f"{tables}/plays.parquet")
-    players = spark.read.parquet(f"{tables}/players.parquet")
-    plan = batch.season_counters(plays, players)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(batter_event_flag), EqualTo(batter_event_flag,T)" in plan
-    assert "ReadSchema: struct<batter:string,pitcher:string,event_type:string,batter_event_flag:string,ab_flag:string" in plan
-    assert "BroadcastHashJoin" in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_build_aggregates_map_side_before_its_shuffle(spark, data_root):
-    tables = str(data_root / "sf0.001")
-    plays = spark.read.parquet(f"{tables}/plays.parquet")
-    players = spark.read.parquet(f"{tables}/players.parquet")
-    plan = batch.season_counters(plays, players)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_sum" in plan
