@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr
 from plateline.operators import audits, batch, report
-from plateline.plans.workspace import run_folder
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
+from plateline.workspace import run_folder
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plateline.operators import batch, report
-from plateline.plans.workspace import run_folder
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY, REQUEST_SCHEMA
 from plateline.sources import files, store
 from plateline.sources.topic import Topic, stream_topic
 from plateline.streaming import answers, live
+from plateline.workspace import run_folder
 
 
 def topic_of(tables_dir: str) -> Topic:

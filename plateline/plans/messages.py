@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.operators import audits, messages, report
-from plateline.plans.workspace import run_folder
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY, STATS_COLUMNS
 from plateline.sources import files, store
+from plateline.workspace import run_folder
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateline.operators import submissions
 from plateline.plans.live import consume_topic
-from plateline.plans.workspace import run_folder
 from plateline.schema import COUNTERS
 from plateline.sources import files
 from plateline.sources.topic import Topic, publish_messages as append_to_topic
+from plateline.workspace import run_folder
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:

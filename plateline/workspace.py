@@ -20,7 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh local folder is made and set. On a cluster a missing setting is an
     error: a machine-local folder would not survive losing that machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:  # a Spark Connect session: the server's setting applies
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     current = sc.getCheckpointDir()
     if current:
         return current
