@@ -51,9 +51,13 @@ def run_live_updates(
 
     Run again with the same checkpoint to resume: only records not yet
     counted are read, so the stored totals equal one uninterrupted run.
+    Records are de-duplicated by key only for file-backed topics, which may
+    hold redelivered copies; a Kafka source delivers each offset once.
     """
     messages = stream_topic(spark, topic, max_files_per_trigger)
-    events = live.decoded_stream(messages, legacy_triples, redelivery_window)
+    events = live.decoded_stream(
+        messages, legacy_triples, redelivery_window, dedupe=topic.format != "kafka"
+    )
     _finish(live.start_live_updates(events, deltas, checkpoint, stream_id, season))
 
 
@@ -112,7 +116,8 @@ def reprocess_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-expiring running totals per matchup over the topic stream."""
-    events = live.decoded_stream(stream_topic(spark, topic_of(tables_dir)))
+    topic = topic_of(tables_dir)
+    events = live.decoded_stream(stream_topic(spark, topic), dedupe=topic.format != "kafka")
     out = run_folder(spark, "running-counters")
     _finish(answers.start_running_counters(events, out, run_folder(spark, "running-checkpoint")))
     return answers.latest_totals(answers.read_batches(spark, out))

@@ -70,3 +70,19 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_directory(spark):
     root = checkpoint_root(spark)
     a, b = run_folder(spark, "x"), run_folder(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_windowed_dedupe_drops_copies_within_the_window(spark, tmp_path):
+    import datetime as dt
+
+    base = dt.datetime(2015, 5, 1, 12, 0, 0)
+    values = [msg("AB", "PA AB "), msg("AB", "PA "), msg("CD", "HR ")]
+    first = [(i, "t", 0, base + dt.timedelta(minutes=i), None, v) for i, v in enumerate(values)]
+    copies = [first[0], first[2]]
+    for part in (first, copies):
+        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+    deltas = str(tmp_path / "deltas")
+    run_live_updates(spark, Topic(path=str(tmp_path / "topic")), deltas, str(tmp_path / "cp"),
+                     max_files_per_trigger=1, redelivery_window="1 hour")
+    got = {r["matchup"]: (r["pa"], r["ab"], r["hr"]) for r in live.live_totals(spark, deltas).collect()}
+    assert got == {"AB": (2, 1, 0), "CD": (0, 0, 1)}
