@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plateline.schema import COUNTERS
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -108,6 +106,3 @@ def average_text(avg: str) -> Column:
     """``avg`` is a column name or SQL expression text."""
     return F.expr(average_text_sql(avg))
 
-
-def zero_filled_counters(counters: list[str] = COUNTERS) -> dict[str, Column]:
-    return {c: zero(c) for c in counters}

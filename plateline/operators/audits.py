@@ -32,11 +32,13 @@ def drop_reasons(
     null_name (every roster line of the batter or of the pitcher lacks a name part).
     """
     ids = bounded(roster_ids(players), max_broadcast_rows)
-    b = ids.select(F.col("player_id").alias("_b_id"), F.col("named").alias("_b_named"))
-    p = ids.select(F.col("player_id").alias("_p_id"), F.col("named").alias("_p_named"))
-    tagged = plays.join(b, plays["batter"] == b["_b_id"], "left").join(
-        p, plays["pitcher"] == p["_p_id"], "left"
-    )
+    # Joining on the id column by name keeps a single id column per role. The
+    # joins still carry a full play row plus a few columns, just over whole-stage
+    # code generation's default limit of 100 fields; sessions running this
+    # audit should raise spark.sql.codegen.maxFields (see the README).
+    b = ids.select(F.col("player_id").alias("batter"), F.col("named").alias("_b_named"))
+    p = ids.select(F.col("player_id").alias("pitcher"), F.col("named").alias("_p_named"))
+    tagged = plays.join(b, "batter", "left").join(p, "pitcher", "left")
     reason = (
         F.when(F.coalesce(F.col("batter_event_flag") != F.lit("T"), F.lit(True)), F.lit("not_plate_appearance"))
         .when(F.col("_b_named").isNull(), F.lit("unknown_batter"))

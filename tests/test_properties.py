@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plateline.functions.columns import average_text
 from plateline.operators import messages, submissions
-from plateline.schema import COUNTERS, FORM_POST_SCHEMA, MESSAGE_SCHEMA
+from plateline.schema import COUNTERS, FORM_POST_SCHEMA
 
 # Made-up player names for the round trip: letters, spaces, accents and '<'.
 NAME_ALPHABET = string.ascii_letters + " .,'-éóü<"
