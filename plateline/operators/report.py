@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plateline.functions.columns import (
     average_text_sql,
     batting_average_sql,
+    hits_sql,
     matchup_key,
     total_walks_sql,
     zero,
@@ -267,3 +268,43 @@ def stats_drift(built: DataFrame, stored: DataFrame) -> DataFrame:
     for c in COUNTERS:
         differs = differs | (F.col(f"d_{c}") != 0)
     return diff.where(differs)
+
+
+def career_lines(stats: DataFrame) -> DataFrame:
+    """Each stored matchup's line over every stored season: counters, seasons seen, average."""
+    summed = stats.groupBy("matchup").agg(
+        F.count_distinct("season").alias("seasons"), *[F.sum(zero(c)).alias(c) for c in COUNTERS]
+    )
+    return report_lines(summed, ["matchup", "seasons"])
+
+
+def best_pitcher_matchups(
+    stats: DataFrame, min_at_bats: int = 10, seasons: tuple[int, ...] = REPORT_SEASONS
+) -> DataFrame:
+    """For each batter, the pitcher faced with the highest batting average over the
+    report seasons, among pitchers faced for at least ``min_at_bats`` at-bats; ties go
+    to the pitcher name first in code-point order.
+
+    The choice is a ``min`` over (negated average, pitcher name) per batter, a
+    hash aggregate combined map-side, so a batter with many opponents is not
+    sorted in one task.
+    """
+    pairs = (
+        stats.where(
+            F.col("season").isin(list(seasons))
+            & F.col("batter_name").isNotNull()
+            & F.col("pitcher_name").isNotNull()
+        )
+        .groupBy("batter_name", "pitcher_name")
+        .agg(*[F.sum(zero(c)).alias(c) for c in ("ab", "h1b", "h2b", "h3b", "hr")])
+        .where(F.col("ab") >= F.lit(max(min_at_bats, 1)))
+        .selectExpr("batter_name", "pitcher_name", "ab", f"{hits_sql()} AS hits",
+                    f"{batting_average_sql()} AS avg")
+    )
+    best = pairs.groupBy("batter_name").agg(
+        F.min(F.struct((-F.col("avg")).alias("neg_avg"), "pitcher_name", "ab", "hits")).alias("b")
+    )
+    return best.selectExpr(
+        "batter_name", "b.pitcher_name AS pitcher_name", "b.ab AS ab", "b.hits AS hits",
+        "-b.neg_avg AS avg", f"{average_text_sql('-b.neg_avg')} AS avg_text",
+    )

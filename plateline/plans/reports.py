@@ -129,3 +129,13 @@ def matchup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_stats_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.season_stats_audit(_stats(spark, tables_dir))
+
+
+def career_matchup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored matchup's counters over all stored seasons, with walks combined and average."""
+    return report.career_lines(_stats(spark, tables_dir))
+
+
+def best_pitcher_matchups(spark: SparkSession, tables_dir: str, min_at_bats: int = 10) -> DataFrame:
+    """Per batter, the pitcher hit best over the report seasons (at least ``min_at_bats`` at-bats)."""
+    return report.best_pitcher_matchups(_stats(spark, tables_dir), min_at_bats)
