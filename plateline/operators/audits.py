@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name, matchup_key
 from plateline.operators.batch import plate_appearances, project_plays
-from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
+from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, dimension_join
 from plateline.schema import COUNTERS, STATS_COLUMNS
 
 
@@ -31,14 +31,15 @@ def drop_reasons(
     Reasons, in order: not_plate_appearance, unknown_batter, unknown_pitcher,
     null_name (every roster line of the batter or of the pitcher lacks a name part).
     """
-    ids = bounded(roster_ids(players), max_broadcast_rows)
+    ids = roster_ids(players)
     # Joining on the id column by name keeps a single id column per role. The
     # joins still carry a full play row plus a few columns, just over whole-stage
     # code generation's default limit of 100 fields; sessions running this
     # audit should raise spark.sql.codegen.maxFields (see the README).
     b = ids.select(F.col("player_id").alias("batter"), F.col("named").alias("_b_named"))
     p = ids.select(F.col("player_id").alias("pitcher"), F.col("named").alias("_p_named"))
-    tagged = plays.join(b, "batter", "left").join(p, "pitcher", "left")
+    with_b = dimension_join(plays, b, "batter", "left", max_broadcast_rows)
+    tagged = dimension_join(with_b, p, "pitcher", "left", max_broadcast_rows)
     reason = (
         F.when(F.coalesce(F.col("batter_event_flag") != F.lit("T"), F.lit(True)), F.lit("not_plate_appearance"))
         .when(F.col("_b_named").isNull(), F.lit("unknown_batter"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import exactly, full_name, matchup_key
-from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
+from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, dimension_join
 from plateline.schema import COUNTERS, EVENT_CODES, PROJECTED_PLAY_FIELDS, STATS_COLUMNS
 
 
@@ -69,8 +69,8 @@ def with_batter_name(
     appearances: DataFrame, players: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Attach the batter's name; an id on no roster line drops, k lines give k rows."""
-    names = bounded(player_dimension(players, "batter"), max_broadcast_rows)
-    return appearances.join(names, "batter", "inner").select(
+    names = player_dimension(players, "batter")
+    return dimension_join(appearances, names, "batter", "inner", max_broadcast_rows).select(
         "season", "batter", "pitcher", "event_type", "ab_flag", "batter_name"
     )
 
@@ -79,8 +79,8 @@ def with_pitcher_name(
     with_batter: DataFrame, players: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Attach the pitcher's name from the same roster; unknown pitchers drop."""
-    names = bounded(player_dimension(players, "pitcher"), max_broadcast_rows)
-    return with_batter.join(names, "pitcher", "inner").select(
+    names = player_dimension(players, "pitcher")
+    return dimension_join(with_batter, names, "pitcher", "inner", max_broadcast_rows).select(
         "season", "batter_name", "pitcher_name", "event_type", "ab_flag"
     )
 
