@@ -166,7 +166,7 @@ def live_only_matchups(events: DataFrame, stats: DataFrame, season: int) -> Data
     live = events.groupBy("matchup").agg(
         F.count(F.lit(1)).alias("messages"), F.sum(F.col("pa").cast("bigint")).alias("pa")
     )
-    stored = stats.where(F.col("season") == F.lit(season)).select("matchup")
+    stored = stats.where(F.col("season") == F.lit(season)).select("matchup").distinct()
     return live.join(stored, "matchup", "left_anti")
 
 

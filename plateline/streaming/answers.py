@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plateline.functions.columns import matchup_key
-from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded
+from plateline.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, dimension_join
 from plateline.operators.messages import countable
 from plateline.operators.report import report_lines, season_and_total_lines
 from plateline.schema import COUNTERS, REPORT_SEASONS
@@ -42,7 +42,9 @@ def answer_requests(
     )
     keys = bounded(asked.select("matchup").distinct(), max_broadcast_rows)
     found = wide.join(keys, "matchup", "left_semi")
-    joined = asked.join(found, "matchup", "left")
+    # A popular pair repeats across requests; the per-matchup side has one row
+    # per key, so it is broadcast when small and salted for hot keys otherwise.
+    joined = dimension_join(asked, found, "matchup", "left", max_broadcast_rows)
     lines = season_and_total_lines(joined, ["request_id", "batter", "pitcher"], seasons)
     return report_lines(lines, ["request_id", "batter", "pitcher", "year"])
 
