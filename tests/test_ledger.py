@@ -86,3 +86,7 @@ def test_windowed_dedupe_drops_copies_within_the_window(spark, tmp_path):
                      max_files_per_trigger=1, redelivery_window="1 hour")
     got = {r["matchup"]: (r["pa"], r["ab"], r["hr"]) for r in live.live_totals(spark, deltas).collect()}
     assert got == {"AB": (2, 1, 0), "CD": (0, 0, 1)}
+
+
+def test_no_batches_yet_means_no_live_counts(spark, tmp_path):
+    assert live.live_totals(spark, str(tmp_path / "never-written")).count() == 0
