@@ -90,3 +90,12 @@ def test_windowed_dedupe_drops_copies_within_the_window(spark, tmp_path):
 
 def test_no_batches_yet_means_no_live_counts(spark, tmp_path):
     assert live.live_totals(spark, str(tmp_path / "never-written")).count() == 0
+
+
+def test_publishing_to_a_topic_without_a_log_starts_after_its_last_offset(spark, tmp_path):
+    stage(spark, tmp_path / "topic", [msg("AB", "PA ")] * 3, 40)
+    topic = Topic(path=str(tmp_path / "topic"))
+    new = spark.createDataFrame([(1, msg("CD", "PA "))], "post_id long, value string")
+    publish_messages(spark, new, topic)
+    offsets = sorted(r["msg_offset"] for r in read_topic(spark, topic).collect())
+    assert offsets[:3] == [40, 41, 42] and offsets[3] > 42 and len(offsets) == 4
