@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plateline.functions.columns import is_set, matchup_key
 from plateline.functions.messages import any_flag, checkbox_flags, encode_message
+from plateline.operators.ordering import with_previous
 from plateline.schema import COUNTERS
 
 
@@ -67,3 +68,21 @@ def submissions_in_transit(posts: DataFrame) -> DataFrame:
 def matchup_keys(posts: DataFrame) -> DataFrame:
     """Each post's matchup key: batter then pitcher with nothing between, null if either is."""
     return posts.select("post_id", matchup_key("batter", "pitcher").alias("matchup"))
+
+
+def double_submissions(posts: DataFrame, window_seconds: float = 60.0) -> DataFrame:
+    """Accepted posts repeating the exact content (names and all ten fields) of the
+    previous accepted post with that content, at most ``window_seconds`` later.
+
+    Both copies count live; this lists them for review. Posts are ordered by
+    posting time, then post id. The previous post per content comes from a
+    range-partitioned scan, so a content repeated many times is not handled by
+    one task.
+    """
+    content = F.to_json(F.struct("batter", "pitcher", *COUNTERS))
+    accepted = valid_submissions(posts).select("post_id", "posted_at", content.alias("_content"))
+    paired = with_previous(accepted, "_content", ["posted_at", "post_id"], ["posted_at", "post_id"])
+    gap = (F.unix_micros("posted_at") - F.unix_micros("prev_posted_at")) / F.lit(1_000_000.0)
+    return paired.select(
+        "post_id", F.col("prev_post_id").alias("previous_post_id"), gap.alias("seconds_after")
+    ).where(F.col("previous_post_id").isNotNull() & (F.col("seconds_after") <= F.lit(window_seconds)))

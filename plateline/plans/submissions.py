@@ -73,3 +73,8 @@ def submissions_to_live_counters(spark: SparkSession, tables_dir: str) -> DataFr
     append_to_topic(spark, submissions.encode_submissions(_posts(spark, tables_dir)), topic)
     return consume_topic(spark, topic).select("season", "matchup", *COUNTERS)
 
+
+
+def double_submissions(spark: SparkSession, tables_dir: str, window_seconds: float = 60.0) -> DataFrame:
+    """Accepted posts that repeat the previous post of the same content within a minute."""
+    return submissions.double_submissions(_posts(spark, tables_dir), window_seconds)
