@@ -18,6 +18,7 @@ from plateline.functions.messages import (
     token_flags,
     well_formed,
 )
+from plateline.operators.ordering import with_running_max
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY
 
 
@@ -103,3 +104,17 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("deliveries") >= 2)
         .select("topic", "topic_partition", "msg_offset", "deliveries")
     )
+
+
+def late_messages(messages: DataFrame, min_seconds: float = 60.0) -> DataFrame:
+    """Counted records that arrived more than ``min_seconds`` after some record with a lower
+    offset in the same topic partition: how far behind the offset order they came.
+
+    The lateness sizes a de-duplication window for redelivered copies.
+    """
+    records = counted_records(messages.select(*RECORD_KEY, "received_at"))
+    latest = with_running_max(records, ["topic", "topic_partition"], ["msg_offset"], "received_at", "latest_before")
+    behind = (F.unix_micros("latest_before") - F.unix_micros("received_at")) / F.lit(1_000_000.0)
+    return latest.select(
+        "topic", "topic_partition", "msg_offset", "received_at", "latest_before", behind.alias("seconds_late")
+    ).where(F.col("seconds_late") > F.lit(min_seconds))

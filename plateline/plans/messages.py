@@ -92,3 +92,8 @@ def legacy_triple_differences(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("stats").contains("h2B").alias("legacy_h3b"),
     )
     return audits.legacy_triple_differences(events).select("matchup", "h3b", "legacy_h3b")
+
+
+def late_messages(spark: SparkSession, tables_dir: str, min_seconds: float = 60.0) -> DataFrame:
+    """Topic records that arrived more than a minute behind records with lower offsets."""
+    return messages.late_messages(_messages(spark, tables_dir), min_seconds)
