@@ -14,7 +14,7 @@ from plateline.functions.columns import full_name as full_name_expr
 from plateline.operators import audits, batch, report
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
-from plateline.workspace import run_folder
+from plateline.workspace import checkpoint_root, run_folder
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +113,23 @@ def rebuild_season(spark: SparkSession, tables_dir: str, season: int = LIVE_SEAS
     return store.read_season_stats(spark, path)
 
 
+def rebuild_season_in_store(
+    spark: SparkSession, plays: DataFrame, players: DataFrame, stats_path: str, season: int = LIVE_SEASON
+) -> DataFrame:
+    """Rebuild one season of an existing store in place; other seasons' files are not touched.
+
+    Only the rebuilt season can change, so only its partition is merged and
+    rewritten. The merged rows are checkpointed before the write, since the
+    partition being replaced is also being read.
+    """
+    checkpoint_root(spark)
+    rebuilt = batch.season_counters(plays, players, [season])
+    current = store.read_season_stats(spark, stats_path, [season])
+    merged = report.upsert_stats(current, rebuilt).checkpoint(eager=True)
+    store.write_season_stats(merged, stats_path)
+    return store.read_season_stats(spark, stats_path)
+
+
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored counters with every key of a fresh all-season build replaced by the build."""
     rebuilt = batch.season_counters(_plays(spark, tables_dir), _players(spark, tables_dir))

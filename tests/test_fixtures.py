@@ -310,3 +310,20 @@ def test_upsert_is_idempotent(spark):
     twice = report.upsert_stats(once, rebuilt)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {r["pa"] for r in once.where(F.col("season") == 2015).collect()} == {99}
+
+
+def test_rebuilding_a_season_in_place_touches_only_that_season(spark, tmp_path):
+    from plateline.plans.batch import rebuild_season_in_store
+    from plateline.sources import store
+
+    path = str(tmp_path / "store")
+    stale = stats_df(spark).withColumn("pa", F.lit(50).cast("bigint"))
+    store.write_season_stats(stale, path)
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "store").iterdir() if p.is_dir()}
+    out = rebuild_season_in_store(spark, plays_df(spark), players_df(spark), path, 2015)
+    got = sorted(tuple(r) for r in out.drop("matchup").collect())
+    want = sorted([(s, b, p, 50, *c[1:]) for s, b, p, *c in SEASON_STATS if s != 2015]
+                  + [r for r in SEASON_STATS if r[0] == 2015])
+    assert got == want
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "store").iterdir() if p.is_dir()}
+    assert after["season=2013"] == before["season=2013"] and after["season=2014"] == before["season=2014"]
