@@ -182,3 +182,20 @@ def answer_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     _finish(answers.start_report_answers(requests, wide, out, run_folder(spark, "answers-checkpoint")))
     return answers.read_batches(spark, out).drop("batch_id")
 
+
+
+def live_delta_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delta ledger after a typical sequence over the topic.
+
+    A first stream counts the whole topic and its batches are folded into a
+    snapshot; then the topic is re-read under a second stream id, which
+    excludes the first. The health table shows both streams.
+    """
+    topic = topic_of(tables_dir)
+    deltas = run_folder(spark, "live-deltas")
+    run_live_updates(spark, topic, deltas, run_folder(spark, "checkpoint-first"), "first")
+    stored = store.conform_stats(files.read_table(spark, tables_dir, "season_stats"))
+    store.write_season_stats(report.current_stats(stored, live.live_totals(spark, deltas)), run_folder(spark, "snapshot"))
+    live.record_folded(spark, deltas, live.last_batches(spark, deltas))
+    reprocess(spark, topic, deltas, "first", "second")
+    return live.delta_health(spark, deltas)
