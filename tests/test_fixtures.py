@@ -327,3 +327,24 @@ def test_rebuilding_a_season_in_place_touches_only_that_season(spark, tmp_path):
     assert got == want
     after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "store").iterdir() if p.is_dir()}
     assert after["season=2013"] == before["season=2013"] and after["season=2014"] == before["season=2014"]
+
+
+def test_colliding_name_pairs_stay_apart_in_the_build_and_add_up_in_the_report(spark):
+    # 'A BC' + 'D E' and 'A B' + 'CD E' both give the key 'A BCD E'.
+    roster = spark.createDataFrame(
+        [("BC", "A", "p1"), ("E", "D", "p2"), ("B", "A", "p3"), ("E", "CD", "p4")],
+        "last_name string, first_name string, player_id string",
+    )
+    plays = plays_df(spark).limit(0).unionByName(
+        spark.createDataFrame(
+            [play_line(2014, "p1", "p2", "20", "T", "T", "0") + [2014],
+             play_line(2014, "p3", "p4", "3", "T", "T", "0") + [2014]],
+            plays_df(spark).schema,
+        )
+    )
+    built = batch.season_counters(plays, roster)
+    rows = sorted((r["batter_name"], r["pitcher_name"], r["matchup"], r["h1b"], r["k"]) for r in built.collect())
+    assert rows == [("A B", "CD E", "A BCD E", 0, 1), ("A BC", "D E", "A BCD E", 1, 0)]
+    requests = spark.createDataFrame([(1, None, "A BC", "D E")], REQUEST_SCHEMA)
+    line = {r["year"]: r for r in report.matchup_report(built, requests).collect()}["2014"]
+    assert (line["pa"], line["ab"], line["k"], line["h1b"]) == (2, 2, 1, 1)
