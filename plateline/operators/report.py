@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from plateline.functions.columns import (
     average_text_sql,
@@ -308,3 +309,33 @@ def best_pitcher_matchups(
         "batter_name", "b.pitcher_name AS pitcher_name", "b.ab AS ab", "b.hits AS hits",
         "-b.neg_avg AS avg", f"{average_text_sql('-b.neg_avg')} AS avg_text",
     )
+
+
+def season_batting_leaders(
+    stats: DataFrame, top: int = 10, min_at_bats: int = 50, seasons: tuple[int, ...] = REPORT_SEASONS
+) -> DataFrame:
+    """Per season, the ``top`` batters by batting average among those with at least
+    ``min_at_bats`` at-bats over all pitchers; ties go to the name first in code-point order.
+
+    A two-phase top-k: each partition keeps its own best ``top`` per season,
+    and only those survivors (at most partitions x ``top`` per season) are
+    ranked together, so no season is ranked in a single task.
+    """
+    totals = (
+        stats.where(F.col("season").isin(list(seasons)) & F.col("batter_name").isNotNull())
+        .groupBy("season", "batter_name")
+        .agg(*[F.sum(zero(c)).alias(c) for c in ("ab", "h1b", "h2b", "h3b", "hr")])
+        .where(F.col("ab") >= F.lit(max(min_at_bats, 1)))
+        .selectExpr("season", "batter_name", "ab", f"{hits_sql()} AS hits", f"{batting_average_sql()} AS avg")
+    )
+    order = [F.col("avg").desc(), F.col("batter_name").asc()]
+    local = (
+        totals.withColumn("_part", F.spark_partition_id())
+        .withColumn("_r", F.row_number().over(Window.partitionBy("_part", "season").orderBy(*order)))
+        .where(F.col("_r") <= F.lit(top))
+    )
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("season").orderBy(*order)))
+    return ranked.where(F.col("rank") <= F.lit(top)).selectExpr(
+        "season", "CAST(rank AS INT) AS rank", "batter_name", "ab", "hits", "avg",
+        f"{average_text_sql('avg')} AS avg_text",
+    )

@@ -139,3 +139,8 @@ def career_matchup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_pitcher_matchups(spark: SparkSession, tables_dir: str, min_at_bats: int = 10) -> DataFrame:
     """Per batter, the pitcher hit best over the report seasons (at least ``min_at_bats`` at-bats)."""
     return report.best_pitcher_matchups(_stats(spark, tables_dir), min_at_bats)
+
+
+def season_batting_leaders(spark: SparkSession, tables_dir: str, top: int = 10, min_at_bats: int = 50) -> DataFrame:
+    """Per report season, the ten best batting averages among batters with 50 or more at-bats."""
+    return report.season_batting_leaders(_stats(spark, tables_dir), top, min_at_bats)
