@@ -151,7 +151,11 @@ def build_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tagged = audits.drop_reasons(_plays(spark, tables_dir), _players(spark, tables_dir))
     quarantine = run_folder(spark, "dropped-plays")
-    tagged.where(F.col("reason").isNotNull()).write.partitionBy("season", "reason").parquet(quarantine)
+    # Rebalancing by the folder columns lets adaptive execution size the files and
+    # split a large (season, reason) group, instead of every task writing a small
+    # file into every folder.
+    dropped = tagged.where(F.col("reason").isNotNull()).hint("rebalance", "season", "reason")
+    dropped.write.partitionBy("season", "reason").parquet(quarantine)
     return audits.count_drops(spark.read.parquet(quarantine)).select("season", "reason", "rows")
 
 

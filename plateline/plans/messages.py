@@ -48,7 +48,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the live update does not count, with the reason; also written to a quarantine folder."""
     rejected = messages.rejected_messages(_messages(spark, tables_dir))
     quarantine = run_folder(spark, "rejected-messages")
-    rejected.write.partitionBy("reason").parquet(quarantine)
+    rejected.hint("rebalance", "reason").write.partitionBy("reason").parquet(quarantine)
     return spark.read.parquet(quarantine).select("msg_offset", "reason", "value")
 
 
