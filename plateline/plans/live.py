@@ -124,19 +124,28 @@ def running_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the topic as a stream, each record once, into an exactly-once file sink."""
+    """Consume the topic as a stream, each record once, into one folder per micro-batch.
+
+    Each micro-batch is rebalanced before it is written, so its files are
+    sized by adaptive execution rather than one per state partition, and a
+    replayed micro-batch overwrites its own folder.
+    """
     stream = stream_topic(spark, topic_of(tables_dir)).dropDuplicates(RECORD_KEY)
     out = run_folder(spark, "messages")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("msg_offset", "value").hint("rebalance").write.mode("overwrite").parquet(
+            answers.batch_path(out, batch_id)
+        )
+
     query = (
-        stream.select("msg_offset", "value")
-        .writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", run_folder(spark, "messages-checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     _finish(query)
-    return spark.read.parquet(out)
+    return answers.read_batches(spark, out, "msg_offset bigint, value string, batch_id bigint").drop("batch_id")
 
 
 def fold_and_rebuild(spark: SparkSession, tables_dir: str, season: int = LIVE_SEASON) -> DataFrame:
