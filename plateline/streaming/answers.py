@@ -96,7 +96,8 @@ def start_running_counters(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+        # Updated rows arrive in one partition per state store; rebalancing sizes the files.
+        batch.hint("rebalance").write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     writer = (
         totals.writeStream.outputMode("update")
