@@ -5,6 +5,8 @@ Ids and names below are invented for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from plateline.operators.joins import dimension_join, hot_keys
@@ -48,3 +50,22 @@ def test_broadcast_path_equals_plain_join(spark):
 
 def test_hot_keys_finds_only_heavy_keys(spark):
     assert hot_keys(facts(spark), "batter", share=0.2) == ["hot"]
+
+
+def test_fallback_paths_match_broadcast_paths_on_odd_tables(spark, data_root, no_auto_broadcast):
+    from plateline.operators import audits, batch
+
+    tables = str(data_root / "odd")
+    plays = spark.read.parquet(f"{tables}/plays.parquet")
+    players = spark.read.parquet(f"{tables}/players.parquet").select("last_name", "first_name", "player_id")
+    pas = batch.plate_appearances(batch.project_plays(plays))
+
+    def named(limit):
+        return batch.with_pitcher_name(batch.with_batter_name(pas, players, limit), players, limit)
+
+    assert Counter(map(tuple, named(0).collect())) == Counter(map(tuple, named(None).collect()))
+    dropped = [
+        Counter(map(tuple, audits.count_drops(audits.drop_reasons(plays, players, limit)).collect()))
+        for limit in (0, None)
+    ]
+    assert dropped[0] == dropped[1]
