@@ -69,3 +69,16 @@ def test_fallback_paths_match_broadcast_paths_on_odd_tables(spark, data_root, no
         for limit in (0, None)
     ]
     assert dropped[0] == dropped[1]
+
+
+def test_size_check_gates_the_broadcast_hint(spark, no_auto_broadcast):
+    from plateline.operators.joins import bounded
+
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+
+    def plan(side):
+        return fact.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(bounded(dim, 50))
+    assert "BroadcastHashJoin" not in plan(bounded(dim, 49))
