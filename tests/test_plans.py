@@ -99,3 +99,13 @@ def test_jobs_stay_in_the_jvm(spark, tables, job):
     plan = initial_plan(job(spark, tables))
     for python_node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_merged_report_filters_to_requested_keys_before_aggregating(spark, tables):
+    plan = message_jobs.merged_report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    union_at = next(i for i, line in enumerate(lines) if "Union" in line)
+    semi_joins = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    # Both inputs of the union (stored counters and live counts) are semi-joined
+    # with the requested keys below it, before the per-key aggregation above it.
+    assert len([i for i in semi_joins if i > union_at]) >= 2
