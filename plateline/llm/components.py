@@ -1,0 +1,45 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plateline.llm.tables import stored
+
+
+def _contract(spark: SparkSession, links: DataFrame, smaller_only: bool) -> DataFrame:
+    """Link each node's neighbours to the smallest of them (itself included).
+
+    With ``smaller_only`` a node passes on its smaller neighbours and itself,
+    otherwise its larger ones. The smallest neighbour is found by a map-side
+    combined minimum and stored, so the join can split a node with many links.
+    """
+    seen = links if smaller_only else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = stored(spark, seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "links")
+    joined = seen.join(least, "a")
+    if smaller_only:
+        moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+            least.select("a", F.col("least").alias("b"))
+        )
+    else:
+        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return stored(spark, moved.where("a <> b").distinct(), "links")
+
+
+def components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node."""
+    links = stored(
+        spark,
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
+    )
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        links = _contract(spark, _contract(spark, links, smaller_only=False), smaller_only=True)
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
