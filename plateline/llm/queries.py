@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateline.llm.archives import read_archives, write_archives
 from plateline.llm.near_duplicates import near_duplicates
+from plateline.llm.packing import packed_sequences
 from plateline.llm.repeated_passages import without_repeated_passages
+from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
+from plateline.llm.url_rules import Rule, judged_urls
+from plateline.workspace import run_folder
+
+TOKEN_LIMIT = 1024
+URL_RULES = [
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +37,34 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove 20-word passages that stand earlier in the corpus; return counts and a digest of what is left."""
     cleaned = without_repeated_passages(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_sequences(spark, _table(spark, tables_dir, "documents"), vocabulary)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens and say what part of it fits a context of 1024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tabled = prefix_tokens(_table(spark, tables_dir, "documents"), vocabulary)
+    return tabled.select(
+        "doc_id",
+        "n_bytes",
+        total_tokens().alias("n_tokens"),
+        (total_tokens() > TOKEN_LIMIT).alias("over_limit"),
+        characters_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives that hold each payload once, and list the records read back."""
+    path = run_folder(spark, "archives")
+    write_archives(spark, _table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every page's url by the crawl's allow and block rules."""
+    return judged_urls(spark, _table(spark, tables_dir, "pages"), URL_RULES)

@@ -47,7 +47,8 @@ class SegmentTokenizer:
         if not text:
             return []
         if self.folds_case and "\u03a3" not in text:  # Python alone lower-cases a sigma by its place
-            text = text.lower()
+            lower = text.lower()
+            text = lower if len(lower) == len(text) else text
         return _SEGMENT.findall(text)
 
     def split(self, texts: list[str | None]) -> list[list[str]]:
