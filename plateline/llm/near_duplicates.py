@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from plateline.llm import sketches
 from plateline.llm.components import components
 from plateline.llm.tables import small, stored
-from plateline.llm.words import Words, mix
+from plateline.llm.words import Words, mix, text_pieces
 
 BLOCK = 256
 GROUP_ROWS = 2_000
-ROWS_AT_ONCE = 2_000
 
 
 def near_duplicates(
@@ -101,15 +100,9 @@ _SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<l
 _SETS = "doc_id long, shingles binary, registers binary"
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def _sketch(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_pieces(batches):
             found = list(sketches.shingle_sets(Words(batch["text"], fold_case=True), shingle))
             counts = np.array([len(s) for s in found], np.int64)
             # Two independent sums over the set name it: equal sets have equal sums.
@@ -129,7 +122,7 @@ def _sketch(shingle: int):
 
 def _sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in text_pieces(batches):
             ids, found, marks = [], [], []
             words = Words(batch["text"], fold_case=True)
             for doc_id, own in zip(batch["doc_id"].to_pylist(), sketches.shingle_sets(words, shingle), strict=True):

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm.archives import read_archives, write_archives
+from plateline.llm.contamination import contaminated
 from plateline.llm.near_duplicates import near_duplicates
+from plateline.llm.neighbours import nearest_neighbours
 from plateline.llm.packing import packed_sequences
 from plateline.llm.repeated_passages import without_repeated_passages
 from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
@@ -68,3 +70,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every page's url by the crawl's allow and block rules."""
     return judged_urls(spark, _table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(spark, _table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the documents that hold benchmark items."""
+    return contaminated(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

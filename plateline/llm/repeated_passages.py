@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateline.llm.tables import small, stored
-from plateline.llm.words import Words, mix
+from plateline.llm.words import Words, mix, text_pieces, window_hashes
 
-PIECE_BYTES = 12 << 20
 # Characters of text whose windows one bucket of hashes holds.
 BUCKET_CHARS = 16_000_000
 NO_ID = np.iinfo(np.int64).max
@@ -61,16 +60,6 @@ def without_repeated_passages(spark: SparkSession, documents: DataFrame, size: i
     return joined.mapInArrow(_keep(documents.columns), schema)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``PIECE_BYTES`` of text; a longer text is a slice of its own."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes) // PIECE_BYTES
-        cuts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1], [True]])) if len(piece) else []
-        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-            yield batch.slice(low, high - low)
-
-
 def _marks(words: Words) -> np.ndarray:
     """16 bits that tell apart the texts of rows with one id."""
     total = np.zeros(len(words.hashes) + 1, np.uint64)
@@ -146,9 +135,9 @@ def _not_first(hashes: np.ndarray, doc: np.ndarray, mark: np.ndarray, start: np.
 
 def _windows(size: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in text_pieces(batches):
             words = Words(batch["text"])
-            hashes = words.windows(size)
+            hashes = window_hashes(words.hashes, size)
             lengths = np.diff(words.first)
             row = np.repeat(np.arange(batch.num_rows), lengths)[: len(hashes)]
             start = np.arange(len(hashes)) - words.first[row]
@@ -221,7 +210,7 @@ def _intervals(size: int):
 
 def _keep(columns: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
+        for batch in text_pieces(batches):
             removed = batch["_removed"]
             touched = pc.indices_nonzero(removed.is_valid())
             marks = dict(zip(touched.to_pylist(), _marks(Words(batch["text"].take(touched))).tolist(), strict=True))

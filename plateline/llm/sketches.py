@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from plateline.llm.words import Words, mix, powers
+from plateline.llm.words import Words, mix, powers, window_hashes
 
 REGISTERS = 256
 BUCKET_BITS = 8
@@ -33,7 +33,7 @@ def shingle_sets(words: Words, size: int):
     A row with fewer words than ``size`` has its whole word sequence as its one
     shingle; a row without words has none.
     """
-    hashes = words.windows(size)
+    hashes = window_hashes(words.hashes, size)
     for low, high in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         count = high - low
         if count >= size:

@@ -7,14 +7,20 @@ numpy over the column's own buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+TEXT_BYTES = 12 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SEPARATORS = np.zeros(256, dtype=bool)
 _SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
+_MARKS = np.zeros(256, dtype=bool)
+_MARKS[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,6 +46,30 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)[:count]
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hash of the ``size`` words that begin at each word.
+
+    Entry i belongs to words i .. i+size-1; windows that would run past the end
+    are left out. Callers skip those that cross from one text to the next.
+    """
+    count = len(words) - size + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers(_BASE, len(words)), out=sums[1:])
+    return mix((sums[size:] - sums[:count]) * powers(_BASE_INVERSE, count))
+
+
+def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of about ``TEXT_BYTES`` of text, which bound a task's memory; a longer text is a slice of its own."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        piece = np.cumsum(sizes) // TEXT_BYTES
+        cuts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1], [True]])) if len(piece) else []
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(low, high - low)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offset where each row begins (one more for the end).
 
@@ -61,7 +91,9 @@ class Words:
     the byte offset of each word in ``data``.
     """
 
-    def __init__(self, column: pa.Array, fold_case: bool = False):
+    def __init__(self, column: pa.Array, fold_case: bool = False, skip_marks: bool = False):
+        """``fold_case`` reads A-Z as a-z; ``skip_marks`` leaves ASCII punctuation out of the hashes."""
+        self.kept = ~_SEPARATORS & ~_MARKS if skip_marks else ~_SEPARATORS
         self.data, self.rows = text_buffer(column)
         values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
         hashes, begins = [], []
@@ -102,23 +134,12 @@ class Words:
         begins = np.flatnonzero(starts)
         if not len(begins):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        data, gap = data[begins[0] :], gap[begins[0] :]
+        data = data[begins[0] :]
         local = begins - begins[0]
         lengths = np.diff(np.append(local, len(data)))
-        place = np.arange(len(data)) - np.repeat(local, lengths)
-        terms = values[data] * powers(_BASE, int(lengths.max()))[place]
-        terms[gap] = 0
+        kept = self.kept[data]
+        place = np.cumsum(kept) - kept
+        place -= np.repeat(place[local], lengths)
+        terms = values[data] * powers(_BASE, int(lengths.max()) + 1)[place]
+        terms[~kept] = 0
         return mix(np.add.reduceat(terms, local)), begins + at
-
-    def windows(self, size: int) -> np.ndarray:
-        """Rabin-Karp hash of the ``size`` words that begin at each word.
-
-        Entry i belongs to words i .. i+size-1; windows that would run past the
-        end of the column are left out. Callers skip those that cross rows.
-        """
-        count = len(self.hashes) - size + 1
-        if count < 1:
-            return np.zeros(0, np.uint64)
-        sums = np.zeros(len(self.hashes) + 1, np.uint64)
-        np.cumsum(self.hashes * powers(_BASE, len(self.hashes)), out=sums[1:])
-        return mix((sums[size:] - sums[:count]) * powers(_BASE_INVERSE, count))
