@@ -45,7 +45,7 @@ def cutting_patterns(
     for _ in range(max_columns):
         duals = np.linalg.solve(basis.T, np.ones(len(sizes)))
         value, pattern = _best_pattern(duals, sizes, capacity)
-        if value <= 1 + 1e-7:
+        if value <= 1 + 1e-3:
             break
         change = np.linalg.solve(basis, pattern.astype(float))
         ratios = np.where(change > 1e-9, amounts / np.where(change > 1e-9, change, 1), np.inf)

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from plateline.llm.archives import read_archives, write_archives
 from plateline.llm.contamination import contaminated
+from plateline.llm.labelled import held_out
 from plateline.llm.near_duplicates import near_duplicates
 from plateline.llm.neighbours import nearest_neighbours
 from plateline.llm.packing import packed_sequences
+from plateline.llm.quality import quality_scores
 from plateline.llm.repeated_passages import without_repeated_passages
 from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
+from plateline.llm.toxicity import toxicity_scores
 from plateline.llm.url_rules import Rule, judged_urls
 from plateline.workspace import run_folder
 
 TOKEN_LIMIT = 1024
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 URL_RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -80,3 +85,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the documents that hold benchmark items."""
     return contaminated(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a model learned from the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    scored = quality_scores(documents, documents, _table(spark, tables_dir, "labels"), metadata=("n_chars",))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model learned from the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity_scores(documents, documents, _table(spark, tables_dir, "labels"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
