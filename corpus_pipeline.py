@@ -47,12 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that stand earlier in the corpus; those left empty go."""
+    """Documents without the passages that stand earlier in the corpus; a text may end up empty."""
     cleaned = without_repeated_passages(spark, docs)
     cut = F.col("n_removed") > 0
     return (
-        cleaned.where(~cut | (F.col("n_removed") < F.col("n_words")))
-        .withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
+        cleaned.withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
         .withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
         .select(docs.columns)
     )

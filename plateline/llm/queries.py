@@ -30,6 +30,26 @@ URL_RULES = [
     Rule("allow", "org", "/fr/"),
 ]
 
+PAGE_VERDICTS_SQL = """
+with parts as (
+    select page_id,
+        translate(coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1, 's'), ''),
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as host,
+        coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2, 's'), '') as path
+    from pages
+)
+select page_id, host, path, rule, case when rule in ('net/', 'example.com/de/') then 'block' else 'allow' end as verdict
+from (
+    select *, case
+        when (host = 'example.net' or host like '%.example.net') and path like '/en/%' then 'example.net/en/'
+        when (host = 'example.com' or host like '%.example.com') and path like '/de/%' then 'example.com/de/'
+        when (host = 'org' or host like '%.org') and path like '/fr/%' then 'org/fr/'
+        when (host = 'net' or host like '%.net') and path like '/%' then 'net/'
+    end as rule
+    from parts
+)
+"""
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
