@@ -34,7 +34,7 @@ def packed_sequences(
     tokenizer_file: str,
     capacity: int = 2048,
     end_id: int = 1,
-    step: int = 8,
+    step: int = 16,
 ) -> DataFrame:
     """A row for each piece of each row of ``documents(doc_id, text)``, with its place in a sequence.
 

@@ -28,7 +28,7 @@ def _best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple
 
 
 def cutting_patterns(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_columns: int = 4_000
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_columns: int = 2_000
 ) -> list[tuple[int, np.ndarray]]:
     """``(times, pattern)`` pairs that together hold exactly ``demand`` pieces of each size.
 

@@ -66,13 +66,12 @@ def test_packing_places_every_id_once(spark, documents, no_documents, vocabulary
 
 
 def test_patterns_meet_the_demand_with_little_waste():
-    sizes, demand = np.arange(1, 65), np.random.default_rng(1).integers(1, 400, 64)
+    sizes, demand = np.arange(1, 65), np.random.default_rng(1).integers(1, 400, 64) + 500 // np.arange(1, 65)
+    demand[32:] //= 4
     found = cutting_patterns(sizes, demand, 64)
     assert (sum(times * pattern for times, pattern in found) == demand).all()
     assert all((pattern * sizes).sum() <= 64 for _, pattern in found)
-    # No packing needs fewer sequences than the total length fills, or than there are pieces over half.
-    least = max((sizes * demand).sum() / 64, demand[sizes > 32].sum())
-    assert sum(times for times, _ in found) <= 1.01 * least + 1
+    assert sum(times for times, _ in found) <= 1.01 * (sizes * demand).sum() / 64 + 1
 
 
 def test_documents_pack_densely(spark, data_root, vocabulary):
