@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows a broadcast side may hold. A roster line or a key is well under 200 bytes,
-# so this keeps a broadcast relation below a few hundred megabytes.
+# Rows a broadcast side may hold.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 # A key is hot when it holds more than this share of the fact rows; at most
@@ -22,6 +22,10 @@ HOT_SHARE = 0.001
 SALT_BUCKETS = 64
 
 
+# Bytes the values of a broadcast side may take, whatever its width.
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
+
 def bounded(side: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``side`` marked for broadcast if it has at most ``max_rows`` rows.
 
@@ -30,13 +34,22 @@ def bounded(side: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> D
     """
     if max_rows is None:
         return side
-    if side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
 
 
 def fits_broadcast(side: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> bool:
-    return max_rows is not None and side.limit(max_rows + 1).count() <= max_rows
+    """Whether ``side`` has at most ``max_rows`` rows and ``DEFAULT_BROADCAST_BYTES`` of values.
+
+    Both are summed in every task first, so no rows travel for the check.
+    """
+    if max_rows is None:
+        return False
+    size = F.lit(16 + 8 * len(side.columns)).cast("long")
+    for field in side.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    rows, total = side.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= DEFAULT_BROADCAST_BYTES
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> list:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr
-from plateline.operators import audits, batch, report
+from plateline.operators import audits, batch, report, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
 from plateline.workspace import checkpoint_root, run_folder
@@ -45,7 +45,7 @@ def build_from_files(
     players = files.read_players(spark, players_csv)
     plays = files.read_plays(spark, plays_root, list(seasons), dir_pattern)
     built = batch.season_counters(plays, players, list(seasons))
-    store.write_season_stats(built, stats_path)
+    store.write_season_stats(built, stats_path, seasons=list(seasons))
     return store.read_season_stats(spark, stats_path, list(seasons))
 
 
@@ -100,7 +100,7 @@ def write_season_stats(spark: SparkSession, tables_dir: str, season: int = LIVE_
     path = run_folder(spark, "season-stats")
     store.write_season_stats(_stats(spark, tables_dir), path)
     built = batch.season_counters(_plays(spark, tables_dir), _players(spark, tables_dir), [season])
-    store.write_season_stats(built, path)
+    store.write_season_stats(built, path, seasons=[season])
     return store.read_season_stats(spark, path)
 
 
@@ -156,7 +156,7 @@ def build_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     # file into every folder.
     dropped = tagged.where(F.col("reason").isNotNull()).hint("rebalance", "season", "reason")
     dropped.write.partitionBy("season", "reason").parquet(quarantine)
-    return audits.count_drops(spark.read.parquet(quarantine)).select("season", "reason", "rows")
+    return audits.count_drops(spark.read.schema(dropped.schema).parquet(quarantine)).select("season", "reason", "rows")
 
 
 def unknown_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +171,11 @@ def homonym_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.homonym_players(_players(spark, tables_dir))
 
 
+def matchup_hit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each matchup's longest run of plate appearances with a hit, per season."""
+    return streaks.matchup_hit_streaks(_plays(spark, tables_dir), _players(spark, tables_dir))
+
+
 def misfiled_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.misfiled_plays(_plays(spark, tables_dir))
 

@@ -23,10 +23,17 @@ from plateline.workspace import run_folder
 def topic_of(tables_dir: str) -> Topic:
     """The topic dump among the input tables, read as a file-backed topic.
 
-    A file stream source watches a folder, so the tables folder is watched
-    with a filter that admits only the topic's file name.
     """
-    return Topic(path=tables_dir, options={"pathGlobFilter": "matchup_messages.parquet"})
+    return Topic(path=streamed_table(tables_dir, "matchup_messages"))
+
+
+def streamed_table(tables_dir: str, name: str) -> str:
+    """A path for a file stream over a table that is one file or a folder of part files.
+
+    A file stream source refuses a plain file but takes a pattern, and this
+    one matches the table alone, whichever of the two it is.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -98,11 +105,13 @@ def write_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reprocess(spark: SparkSession, topic: Topic, deltas: str, old_stream_id: str, new_stream_id: str) -> None:
     """Re-read a whole topic under a new stream id, replacing the old stream's deltas.
 
-    The old id is marked excluded before the new run starts, and the new run
-    gets its own checkpoint, so it starts from the first offset.
+    The new run gets its own checkpoint, so it starts from the first offset. Its
+    deltas do not count until it has caught up; then one mark switches the
+    streams, so readers see the old counts or the new ones, never none or both.
     """
-    live.exclude_stream(spark, deltas, old_stream_id)
+    live.mark_streams(spark, deltas, {new_stream_id: True})
     run_live_updates(spark, topic, deltas, run_folder(spark, f"checkpoint-{new_stream_id}"), new_stream_id)
+    live.mark_streams(spark, deltas, {old_stream_id: True, new_stream_id: False})
 
 
 def reprocess_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +157,37 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.read_batches(spark, out, "msg_offset bigint, value string, batch_id bigint").drop("batch_id")
 
 
+def fold(spark: SparkSession, stored: DataFrame, deltas: str, through: DataFrame) -> str:
+    """Write a new snapshot of the stored counters plus live counts, and mark those as folded.
+
+    ``through`` names the last batch to fold of each stream. It is fixed before
+    any delta is read, so a batch that lands meanwhile is neither folded nor marked.
+    """
+    through = spark.createDataFrame(through.collect(), through.schema)  # a row per stream
+    snapshot = run_folder(spark, "snapshot")
+    store.write_season_stats(report.current_stats(stored, live.live_totals(spark, deltas, through)), snapshot)
+    live.record_folded(spark, deltas, through)
+    return snapshot
+
+
+def stored_report(spark: SparkSession, requests: DataFrame, snapshot: str, deltas: str) -> DataFrame:
+    """Report requested pairs from a snapshot plus the live counts not folded into it."""
+    current = report.current_stats(store.read_season_stats(spark, snapshot), live.live_totals(spark, deltas))
+    return report.matchup_report(current, requests)
+
+
+def report_from_live_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the topic's live counts, fold the first of them, and report from what is stored.
+
+    The report reads the new snapshot and the remaining deltas; the topic is not decoded for it.
+    """
+    deltas = run_folder(spark, "live-deltas")
+    run_live_updates(spark, topic_of(tables_dir), deltas, run_folder(spark, "live-checkpoint"))
+    stored = store.conform_stats(files.read_table(spark, tables_dir, "season_stats"))
+    snapshot = fold(spark, stored, deltas, live.first_batches(spark, deltas))
+    return stored_report(spark, files.read_table(spark, tables_dir, "stat_requests"), snapshot, deltas)
+
+
 def fold_and_rebuild(spark: SparkSession, tables_dir: str, season: int = LIVE_SEASON) -> DataFrame:
     """Fold live counts into a new snapshot, then rebuild a season from plays over it.
 
@@ -159,10 +199,7 @@ def fold_and_rebuild(spark: SparkSession, tables_dir: str, season: int = LIVE_SE
     deltas = run_folder(spark, "live-deltas")
     run_live_updates(spark, topic_of(tables_dir), deltas, run_folder(spark, "live-checkpoint"))
     stored = store.conform_stats(files.read_table(spark, tables_dir, "season_stats"))
-    current = report.current_stats(stored, live.live_totals(spark, deltas))
-    snapshot = run_folder(spark, "snapshot")
-    store.write_season_stats(current, snapshot)
-    live.record_folded(spark, deltas, live.last_batches(spark, deltas))
+    snapshot = fold(spark, stored, deltas, live.last_batches(spark, deltas))
     plays = files.read_table(spark, tables_dir, "plays")
     players = files.read_table(spark, tables_dir, "players")
     rebuilt = batch.season_counters(plays, players, [season])
@@ -183,9 +220,7 @@ def answer_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     report.seasons_wide(stored).write.parquet(wide_path)
     wide = spark.read.parquet(wide_path)
     requests = (
-        spark.readStream.schema(REQUEST_SCHEMA)
-        .option("pathGlobFilter", "stat_requests.parquet")
-        .parquet(tables_dir)
+        spark.readStream.schema(REQUEST_SCHEMA).parquet(streamed_table(tables_dir, "stat_requests"))
     )
     out = run_folder(spark, "report-answers")
     _finish(answers.start_report_answers(requests, wide, out, run_folder(spark, "answers-checkpoint")))
@@ -204,7 +239,6 @@ def live_delta_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     deltas = run_folder(spark, "live-deltas")
     run_live_updates(spark, topic, deltas, run_folder(spark, "checkpoint-first"), "first")
     stored = store.conform_stats(files.read_table(spark, tables_dir, "season_stats"))
-    store.write_season_stats(report.current_stats(stored, live.live_totals(spark, deltas)), run_folder(spark, "snapshot"))
-    live.record_folded(spark, deltas, live.last_batches(spark, deltas))
+    fold(spark, stored, deltas, live.last_batches(spark, deltas))
     reprocess(spark, topic, deltas, "first", "second")
     return live.delta_health(spark, deltas)

@@ -49,7 +49,7 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = messages.rejected_messages(_messages(spark, tables_dir))
     quarantine = run_folder(spark, "rejected-messages")
     rejected.hint("rebalance", "reason").write.partitionBy("reason").parquet(quarantine)
-    return spark.read.parquet(quarantine).select("msg_offset", "reason", "value")
+    return spark.read.schema(rejected.schema).parquet(quarantine).select("msg_offset", "reason", "value")
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,8 +47,10 @@ def read_players(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def season_paths(root: str, seasons: list[int], dir_pattern: str = "{season}") -> list[str]:
-    return [f"{root.rstrip('/')}/{dir_pattern.format(season=s)}" for s in seasons]
+def season_paths(root: str, seasons: list[int], dir_pattern: str = "{season}") -> str:
+    """A pattern for the seasons' directories; those that do not exist are passed over."""
+    chosen = "{" + ",".join(map(str, seasons)) + "}"
+    return f"{root.rstrip('/')}/{dir_pattern.format(season=chosen)}"
 
 
 def read_plays(
@@ -58,7 +60,8 @@ def read_plays(
 
     Only the chosen seasons' directories are listed, and ``season`` comes from
     the directory name, not from the game id: a game filed under the next
-    season's directory counts for that season.
+    season's directory counts for that season. A season without a directory has
+    no plays; it is an error if none of them has one.
     """
     plays = (
         spark.read.options(**CSV_TEXT_OPTIONS)

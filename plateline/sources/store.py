@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.schema import STATS_COLUMNS, STATS_SCHEMA
+from plateline.workspace import run_folder
 
 
 def conform_stats(stats: DataFrame) -> DataFrame:
@@ -18,13 +19,24 @@ def conform_stats(stats: DataFrame) -> DataFrame:
     return stats.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATS_SCHEMA.fields])
 
 
-def write_season_stats(stats: DataFrame, path: str, files_per_write: int | None = None) -> None:
+def write_season_stats(
+    stats: DataFrame, path: str, files_per_write: int | None = None, seasons: list[int] | None = None
+) -> None:
     """Store counters partitioned by season, replacing only the seasons present in ``stats``.
 
     Dynamic partition overwrite leaves every other season's directory as it
-    was. An empty ``stats`` replaces nothing.
+    was. ``seasons`` names those being written: one of them without a row in
+    ``stats`` is replaced too, by an empty partition.
     """
     stats = conform_stats(stats)
+    if seasons is not None:
+        # Written once, as the rows are needed both for the seasons they have and for the store.
+        spark, staged = stats.sparkSession, run_folder(stats.sparkSession, "built-stats")
+        stats.write.parquet(staged)
+        stats = spark.read.schema(STATS_SCHEMA).parquet(staged)
+        present = {r["season"] for r in stats.where(F.col("season").isin(seasons)).select("season").distinct().collect()}
+        for season in sorted(set(seasons) - present):
+            stats.limit(0).drop("season").write.mode("overwrite").parquet(f"{path.rstrip('/')}/season={season}")
     laid_out = (
         stats.repartitionByRange(files_per_write, "season", "matchup")
         if files_per_write
@@ -46,7 +58,7 @@ def read_season_stats(
 
     The season filter prunes partition directories; null names and cells stay null.
     """
-    stats = conform_stats(spark.read.parquet(path))
+    stats = conform_stats(spark.read.schema(STATS_SCHEMA).parquet(path))
     if seasons is not None:
         stats = stats.where(F.col("season").isin(list(seasons)))
     return stats
