@@ -26,7 +26,7 @@ from plateline.llm.tables import small, stored
 from plateline.llm.words import Words, mix, text_pieces, window_hashes
 
 # Characters of text whose windows one bucket of hashes holds.
-BUCKET_CHARS = 16_000_000
+BUCKET_CHARS = 8_000_000
 NO_ID = np.iinfo(np.int64).max
 
 _PACKED = "bucket int, docs binary, marks binary, counts binary, starts binary, hashes binary"
