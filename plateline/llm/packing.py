@@ -10,7 +10,7 @@ the driver.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,25 +70,30 @@ def _pieces(tokenizer_file: str, capacity: int, end_id: int, step: int):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, places = tokenizer(tokenizer_file), TaskContext.get().partitionId(), {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                out = []
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), known.encode(rows["text"].to_pylist()), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    for start in range(0, total, capacity):
-                        length = min(capacity, total - start)
-                        kind = -(-length // step)
-                        place = places[kind] = places.get(kind, -1) + 1
-                        crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
-                        out.append((doc_id, start, length, crc, total, kind, part, place))
-                kinds = [pa.int64()] * 5 + [pa.int32(), pa.int32(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
-                    [c.split()[0] for c in _PIECES.split(", ")],
-                )
+        part, places = TaskContext.get().partitionId(), {}
+        with tokenizer(tokenizer_file) as known:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    rows = batch.slice(at, ROWS_AT_ONCE)
+                    texts = known.encode(rows["text"].to_pylist())
+                    yield cut(zip(rows["doc_id"].to_pylist(), texts, strict=True), part, places)
+
+    def cut(texts: Iterable[tuple[int | None, bytes]], part: int, places: dict[int, int]) -> pa.RecordBatch:
+        out = []
+        for doc_id, ids in texts:
+            ids += end
+            total = len(ids) // 4
+            for start in range(0, total, capacity):
+                length = min(capacity, total - start)
+                kind = -(-length // step)
+                place = places[kind] = places.get(kind, -1) + 1
+                crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
+                out.append((doc_id, start, length, crc, total, kind, part, place))
+        kinds = [pa.int64()] * 5 + [pa.int32(), pa.int32(), pa.int64()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)],
+            [c.split()[0] for c in _PIECES.split(", ")],
+        )
 
     return run
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateline.llm.tokens import tokenizer
+from plateline.llm.tokens import SegmentTokenizer, tokenizer
 
 ROWS_AT_ONCE = 500
 
@@ -29,32 +29,32 @@ def prefix_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tokenizer(tokenizer_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                found = known.split(part["text"].to_pylist())
-                ends = [np.cumsum(np.fromiter(map(len, own), np.int32, len(own)), dtype=np.int32) for own in found]
-                ids = known.known
-                counts = [
-                    np.cumsum(np.fromiter([len(ids[s]) for s in own], np.int32, len(own)) // 4, dtype=np.int32)
-                    for own in found
-                ]
-                offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part["doc_id"],
-                        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ends))),
-                        pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(counts))),
-                        pc.binary_length(part["text"]).fill_null(0).cast(pa.int64()),
-                    ],
-                    ["doc_id", "ends", "counts", "n_bytes"],
-                )
+        with tokenizer(tokenizer_file) as known:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    yield _tabled(batch.slice(at, ROWS_AT_ONCE), known)
 
     schema = "doc_id long, ends array<int>, counts array<int>, n_bytes long"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _tabled(rows: pa.RecordBatch, known: SegmentTokenizer) -> pa.RecordBatch:
+    found = known.split(rows["text"].to_pylist())
+    ids = known.known
+    ends = [np.cumsum(np.fromiter(map(len, own), np.int32, len(own)), dtype=np.int32) for own in found]
+    counts = [np.cumsum(np.fromiter([len(ids[s]) // 4 for s in own], np.int32, len(own)), dtype=np.int32) for own in found]
+    offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [
+            rows["doc_id"],
+            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ends))),
+            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(counts))),
+            pc.binary_length(rows["text"]).fill_null(0).cast(pa.int64()),
+        ],
+        ["doc_id", "ends", "counts", "n_bytes"],
+    )
+
+
 def total_tokens(counts: str = "counts") -> Column:
     """Tokens of the whole text."""
     return F.coalesce(F.try_element_at(counts, F.lit(-1)), F.lit(0)).cast("long")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -23,7 +25,7 @@ _MARKS = ".,!?:;$%&#*"
 _SEGMENT = re.compile(
     rf"[ \n]?[{_LETTERS}]+(?=[{_MARKS}]*(?:[{_SPACE}]|\Z))|[{_MARKS}]+(?=[{_SPACE}]|\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 )
-CACHED_SEGMENTS = 1_000_000
+CACHED_SEGMENTS = 500_000
 
 
 class SegmentTokenizer:
@@ -66,6 +68,19 @@ class SegmentTokenizer:
 
 
 @cache
-def tokenizer(path: str) -> SegmentTokenizer:
-    """One tokenizer for each file and Python worker, so that tasks share what it has met."""
+def _loaded(path: str) -> SegmentTokenizer:
     return SegmentTokenizer(path)
+
+
+@contextmanager
+def tokenizer(path: str) -> Iterator[SegmentTokenizer]:
+    """The tokenizer of a file, loaded once for each Python worker.
+
+    What a task has learned is dropped at its end: workers live on, and other
+    texts bring mostly new words.
+    """
+    loaded = _loaded(path)
+    try:
+        yield loaded
+    finally:
+        loaded.known = {}
