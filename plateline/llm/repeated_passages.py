@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateline.llm.tables import small, stored
-from plateline.llm.words import Words, mix, text_pieces, window_hashes
+from plateline.llm.words import Words, mix, release_memory, text_pieces, window_hashes
 
 # Characters of text whose windows one bucket of hashes holds.
 BUCKET_CHARS = 8_000_000
@@ -175,6 +175,8 @@ def _later_occurrences(buckets: int):
             repeats = repeats[np.lexsort((start[repeats], mark[repeats], doc[repeats]))]
             doc, mark, start = doc[repeats], mark[repeats], start[repeats]
             yield _batch(list(_dealt(_home(doc, buckets), doc, mark, start)))
+            del doc, mark, start, hashes, repeats
+        release_memory()
 
     return run
 

@@ -16,6 +16,8 @@ from functools import cache
 
 import numpy as np
 
+from plateline.llm.words import release_memory
+
 # The characters with Unicode's White_Space property, at which tokenizers split.
 _SPACE = "\t-\r \\x85\\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -84,3 +86,4 @@ def tokenizer(path: str) -> Iterator[SegmentTokenizer]:
         yield loaded
     finally:
         loaded.known = {}
+        release_memory()

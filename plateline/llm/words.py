@@ -7,6 +7,7 @@ numpy over the column's own buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,14 +61,24 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:count]) * powers(_BASE_INVERSE, count))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers outlive their tasks, and keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slices of about ``TEXT_BYTES`` of text, which bound a task's memory; a longer text is a slice of its own."""
     for batch in batches:
+        release_memory()
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         piece = np.cumsum(sizes) // TEXT_BYTES
         cuts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1], [True]])) if len(piece) else []
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(low, high - low)
+    release_memory()
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
