@@ -116,17 +116,15 @@ def counters_by_ids(plays: DataFrame, seasons: list[int] | None = None) -> DataF
     )
 
 
-def season_counters(
+def named_counters(
     plays: DataFrame,
     players: DataFrame,
     seasons: list[int] | None = None,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Counters for every batter-pitcher name pair and season.
+    """Counters per season and id pair with both players' names, not yet summed by name.
 
-    Same result as joining every plate appearance to the roster twice and
-    summing by names; homonyms merge, repeated roster ids count once per line,
-    and roster lines without a full name cannot contribute.
+    An id on several roster lines gives a row for each; ids without a full name drop.
     """
     by_ids = counters_by_ids(plays, seasons)
     names = bounded(
@@ -138,10 +136,24 @@ def season_counters(
     # Both roles join the same broadcast relation, renamed only after each join,
     # so the roster is broadcast once and the second join reuses that exchange.
     b, p = names.alias("b"), names.alias("p")
-    named = (
+    return (
         by_ids.join(b, F.col("batter") == F.col("b.id"), "inner")
         .select(*by_ids.columns, F.col("b.name").alias("batter_name"))
         .join(p, F.col("pitcher") == F.col("p.id"), "inner")
         .select(*by_ids.columns, "batter_name", F.col("p.name").alias("pitcher_name"))
     )
-    return sum_named_outcomes(named)
+
+
+def season_counters(
+    plays: DataFrame,
+    players: DataFrame,
+    seasons: list[int] | None = None,
+    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Counters for every batter-pitcher name pair and season.
+
+    Same result as joining every plate appearance to the roster twice and
+    summing by names; homonyms merge, repeated roster ids count once per line,
+    and roster lines without a full name cannot contribute.
+    """
+    return sum_named_outcomes(named_counters(plays, players, seasons, max_broadcast_rows))

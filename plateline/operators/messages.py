@@ -18,6 +18,7 @@ from plateline.functions.messages import (
     token_flags,
     well_formed,
 )
+from plateline.operators.joins import bounded
 from plateline.operators.ordering import with_running_max
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY
 
@@ -72,28 +73,34 @@ def sum_events(events: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def live_counts(
-    messages: DataFrame, season: int = LIVE_SEASON, legacy_triples: bool = False
+    messages: DataFrame,
+    season: int = LIVE_SEASON,
+    legacy_triples: bool = False,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
-    """Counters added by the topic: per matchup, the counted records setting each flag."""
-    events = countable(decoded_events(messages, legacy_triples))
-    return sum_events(events, ["matchup"]).select(
+    """Counters added by the topic: per matchup, the counted records setting each flag.
+
+    With ``wanted`` (a table of ``matchup`` keys) only those are counted. Both
+    filters come before redelivered copies drop, so other records are not shuffled.
+    """
+    events = countable(decode_stats(parse_messages(messages), legacy_triples))
+    if wanted is not None:
+        events = events.join(bounded(wanted), "matchup", "left_semi")
+    return sum_events(counted_records(events), ["matchup"]).select(
         F.lit(season).cast("int").alias("season"), "matchup", *COUNTERS
     )
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Counted records that add nothing, with why: malformed, empty_matchup or no_flags."""
-    records = counted_records(messages)
     flags = token_flags(stats_body("value"))
     reason = (
         F.when(~well_formed("value"), F.lit("malformed"))
         .when(matchup_body("value") == F.lit(""), F.lit("empty_matchup"))
         .when(~any_flag([flags[c] for c in COUNTERS]), F.lit("no_flags"))
     )
-    return (
-        records.select(*RECORD_KEY, "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    rejected = messages.select(*RECORD_KEY, "value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return counted_records(rejected)  # copies are alike, so only rejected ones need the shuffle
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateline.functions.columns import full_name as full_name_expr
+from plateline.functions.columns import full_name as full_name_expr, matchup_key
 from plateline.operators import audits, batch, report, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
-from plateline.workspace import checkpoint_root, run_folder
+from plateline.workspace import run_folder, written
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +107,7 @@ def write_season_stats(spark: SparkSession, tables_dir: str, season: int = LIVE_
 def rebuild_season(spark: SparkSession, tables_dir: str, season: int = LIVE_SEASON) -> DataFrame:
     """Rebuild one season from plays, upsert it into the stored counters and store a new version."""
     rebuilt = batch.season_counters(_plays(spark, tables_dir), _players(spark, tables_dir), [season])
+    rebuilt = written(spark, rebuilt, "rebuilt")
     merged = report.upsert_stats(_stats(spark, tables_dir), rebuilt)
     path = run_folder(spark, "season-stats-version")
     store.write_season_stats(merged, path)
@@ -122,8 +123,7 @@ def rebuild_season_in_store(
     rewritten. The merged rows are checkpointed before the write, since the
     partition being replaced is also being read.
     """
-    checkpoint_root(spark)
-    rebuilt = batch.season_counters(plays, players, [season])
+    rebuilt = written(spark, batch.season_counters(plays, players, [season]), "rebuilt")
     current = store.read_season_stats(spark, stats_path, [season])
     merged = report.upsert_stats(current, rebuilt).checkpoint(eager=True)
     store.write_season_stats(merged, stats_path)
@@ -133,12 +133,14 @@ def rebuild_season_in_store(
 def upsert_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored counters with every key of a fresh all-season build replaced by the build."""
     rebuilt = batch.season_counters(_plays(spark, tables_dir), _players(spark, tables_dir))
-    return report.upsert_stats(_stats(spark, tables_dir), rebuilt)
+    return report.upsert_stats(_stats(spark, tables_dir), written(spark, rebuilt, "rebuilt"))
 
 
 def stats_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where a fresh build from plays disagrees with the stored counters."""
-    built = batch.season_counters(_plays(spark, tables_dir), _players(spark, tables_dir))
+    built = batch.named_counters(_plays(spark, tables_dir), _players(spark, tables_dir)).withColumn(
+        "matchup", matchup_key("batter_name", "pitcher_name")
+    )
     return report.stats_drift(built, _stats(spark, tables_dir))
 
 

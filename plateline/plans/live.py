@@ -17,7 +17,7 @@ from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY, REQUEST_SCHEMA
 from plateline.sources import files, store
 from plateline.sources.topic import Topic, stream_topic
 from plateline.streaming import answers, live
-from plateline.workspace import run_folder
+from plateline.workspace import run_folder, written
 
 
 def topic_of(tables_dir: str) -> Topic:
@@ -202,7 +202,7 @@ def fold_and_rebuild(spark: SparkSession, tables_dir: str, season: int = LIVE_SE
     snapshot = fold(spark, stored, deltas, live.last_batches(spark, deltas))
     plays = files.read_table(spark, tables_dir, "plays")
     players = files.read_table(spark, tables_dir, "players")
-    rebuilt = batch.season_counters(plays, players, [season])
+    rebuilt = written(spark, batch.season_counters(plays, players, [season]), "rebuilt")
     merged = report.upsert_stats(store.read_season_stats(spark, snapshot), rebuilt)
     rebuilt_snapshot = run_folder(spark, "snapshot")
     store.write_season_stats(merged, rebuilt_snapshot)

@@ -25,8 +25,8 @@ def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def well_formed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = messages.counted_records(_messages(spark, tables_dir))
-    return messages.well_formed_messages(records).select("msg_offset", "value")
+    records = messages.well_formed_messages(_messages(spark, tables_dir))
+    return messages.counted_records(records).select("msg_offset", "value")
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +69,10 @@ def current_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The matchup report for the logged requests over stored plus live counters."""
-    live = messages.live_counts(_messages(spark, tables_dir), LIVE_SEASON)
-    current = report.current_stats(_stats(spark, tables_dir), live)
     requests = files.read_table(spark, tables_dir, "stat_requests")
+    wanted = report.requested_pairs(requests).select("matchup").distinct()
+    live = messages.live_counts(_messages(spark, tables_dir), LIVE_SEASON, wanted=wanted)
+    current = report.current_stats(_stats(spark, tables_dir), live)
     return report.matchup_report(current, requests)
 
 

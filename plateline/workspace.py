@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +42,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 
+def written(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written once to a new run folder and read back, for results used more than once."""
+    path = run_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path for one run of one job (created by whoever writes to it)."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

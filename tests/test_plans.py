@@ -109,3 +109,24 @@ def test_merged_report_filters_to_requested_keys_before_aggregating(spark, table
     # Both inputs of the union (stored counters and live counts) are semi-joined
     # with the requested keys below it, before the per-key aggregation above it.
     assert len([i for i in semi_joins if i > union_at]) >= 2
+
+
+def test_merged_report_drops_other_matchups_before_removing_copies(spark, tables):
+    plan = message_jobs.merged_report(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    copies_at = next(i for i, line in enumerate(lines) if "Aggregate [topic" in line)
+    assert any("LeftSemi" in line for line in lines[copies_at:])
+
+
+def test_malformed_messages_are_filtered_before_removing_copies(spark, tables):
+    lines = message_jobs.well_formed_messages(spark, tables)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies_at = next(i for i, line in enumerate(lines) if "Aggregate [topic" in line)
+    assert any("Filter" in line and "value" in line for line in lines[copies_at:])
+
+
+def test_stats_drift_shuffles_twice(spark, tables):
+    assert initial_plan(batch_jobs.stats_drift(spark, tables)).count("Exchange hashpartitioning") == 2
+
+
+def test_upsert_reads_plays_only_to_write_the_rebuilt_rows(spark, tables):
+    assert "plays.parquet" not in initial_plan(batch_jobs.upsert_stats(spark, tables))
