@@ -8,23 +8,13 @@ from pyspark.sql import functions as F
 from plateline.llm.tables import stored
 
 
-def _contract(spark: SparkSession, links: DataFrame, smaller_only: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest of them (itself included).
+def _least_neighbours(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``(a, least)``: the smallest of each node ``a`` and its neighbours ``b``.
 
-    With ``smaller_only`` a node passes on its smaller neighbours and itself,
-    otherwise its larger ones. The smallest neighbour is found by a map-side
-    combined minimum and stored, so the join can split a node with many links.
+    The minimum is combined before the shuffle and stored, so the joins that
+    follow can split a node with many links.
     """
-    seen = links if smaller_only else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = stored(spark, seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "links")
-    joined = seen.join(least, "a")
-    if smaller_only:
-        moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b"))
-        )
-    else:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return stored(spark, moved.where("a <> b").distinct(), "links")
+    return stored(spark, links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -34,12 +24,30 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
+        # Every node links its larger neighbours to the smallest node it knows. No link is added.
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = stored(
+            spark,
+            both.join(_least_neighbours(spark, both), "a")
+            .where("b > a")
+            .select(F.col("b").alias("a"), F.col("least").alias("b"), (F.col("least") < F.col("a")).alias("moved")),
+            "links",
+        )
+        least = _least_neighbours(spark, links)
+        # Links that all stay and start from different nodes are stars around the smallest nodes.
+        moved, count = links.agg(F.max("moved"), F.count("*")).first()
+        if not moved and least.count() == count:
             break
-        before = state
-        links = _contract(spark, _contract(spark, links, smaller_only=False), smaller_only=True)
+        # Every node links its smaller neighbours and itself to the smallest of them.
+        links = stored(
+            spark,
+            links.join(least, "a")
+            .select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(least.select("a", F.col("least").alias("b")))
+            .where("a <> b")
+            .distinct(),
+            "links",
+        )
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -79,7 +79,8 @@ def near_duplicates(
     groups = stored(spark, components(spark, links), "groups")
     more = stored(spark, _confirmed_in_blocks(spark, members, groups, sets, threshold), "confirmed")
     if not more.isEmpty():
-        groups = stored(spark, components(spark, links.unionByName(more)), "groups")
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = stored(spark, components(spark, known.unionByName(more)), "groups")
 
     named = stored(
         spark,

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -88,3 +89,25 @@ def test_passages_equal_a_plain_scan(spark, documents):
 def test_empty_tables(spark, no_documents):
     assert near_duplicates(spark, no_documents).count() == 0
     assert without_repeated_passages(spark, no_documents).count() == 0
+
+
+def test_components_equal_union_find_on_random_links(spark):
+    made = random.Random(5)
+    links = [(made.randrange(300), made.randrange(300)) for _ in range(220)] + [(500, k) for k in range(400, 440)]
+    root = {n: n for pair in links for n in pair}
+
+    def find(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    found = components(spark, spark.createDataFrame(links + links[:9], "a long, b long")).collect()
+    linked = {n for a, b in links if a != b for n in (a, b)}
+    assert sorted((r["node"], r["component"]) for r in found) == sorted((n, find(n)) for n in linked)
+
+
+def test_no_links_make_no_components(spark):
+    assert components(spark, spark.createDataFrame([(3, 3)], "a long, b long")).isEmpty()
