@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateline.functions.columns import is_set, matchup_key
+from plateline.functions.columns import full_name, is_set, matchup_key
 from plateline.functions.messages import any_flag, checkbox_flags, encode_message
+from plateline.operators.joins import dimension_join
 from plateline.operators.ordering import with_previous
 from plateline.schema import COUNTERS
 
@@ -86,3 +87,69 @@ def double_submissions(posts: DataFrame, window_seconds: float = 60.0) -> DataFr
     return paired.select(
         "post_id", F.col("prev_post_id").alias("previous_post_id"), gap.alias("seconds_after")
     ).where(F.col("previous_post_id").isNotNull() & (F.col("seconds_after") <= F.lit(window_seconds)))
+
+
+def roster_names_for(typed: DataFrame, players: DataFrame) -> DataFrame:
+    """``(typed, roster_name, fits)`` for each distinct name in the column ``typed``.
+
+    A name on the roster is itself. Any other fits the roster names that differ
+    from it only in case and spacing; ``roster_name`` is null unless one fits.
+    """
+
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
+
+    roster = players.select(full_name("first_name", "last_name").alias("name")).dropna().distinct()
+    alike = roster.groupBy(plain("name").alias("plain")).agg(F.count("*").alias("n"), F.min("name").alias("only"))
+    found = (
+        typed.select("typed").distinct()
+        .join(roster, F.col("typed") == F.col("name"), "left")
+        .withColumn("plain", plain("typed"))
+        .join(alike, "plain", "left")
+    )
+    fits = F.when(F.col("name").isNotNull(), 1).otherwise(F.coalesce("n", F.lit(0)))
+    return found.select("typed", F.coalesce("name", F.when(F.col("n") == 1, F.col("only"))).alias("roster_name"), fits.alias("fits"))
+
+
+def with_roster_names(posts: DataFrame, names: DataFrame) -> DataFrame:
+    """Accepted posts with the roster name, and the number that fit, for batter and pitcher."""
+    found = valid_submissions(posts)
+    for role in ("batter", "pitcher"):
+        own = names.select(
+            F.col("typed").alias(role), F.col("roster_name").alias(f"{role}_name"), F.col("fits").alias(f"{role}_fits")
+        )
+        found = dimension_join(found, own, role)
+    return found
+
+
+def names_at_fault(named: DataFrame) -> DataFrame:
+    """``(post_id, role, name, fit)`` for each name that fits none or several of the roster's."""
+    sides = [
+        F.struct(F.lit(r).alias("role"), F.col(r).alias("name"), F.col(f"{r}_fits").alias("fits"))
+        for r in ("batter", "pitcher")
+    ]
+    return (
+        named.select("post_id", F.explode(F.array(*sides)).alias("side"))
+        .where("side.fits <> 1")
+        .select("post_id", "side.role", "side.name", F.when(F.col("side.fits") == 0, "none").otherwise("several").alias("fit"))
+    )
+
+
+def credited_counters(named: DataFrame, season: int) -> DataFrame:
+    """Counters per pair of roster names, over the posts whose two names are known and that tick a field."""
+    flags = {c: is_set(c).cast("long") for c in COUNTERS}
+    corrected = (F.col("batter") != F.col("batter_name")) | (F.col("pitcher") != F.col("pitcher_name"))
+    return (
+        named.where("batter_fits = 1 and pitcher_fits = 1")
+        .where(F.greatest(*flags.values()) > 0)
+        .groupBy("batter_name", "pitcher_name")
+        .agg(
+            F.count("*").alias("posts"),
+            F.sum(corrected.cast("long")).alias("corrected_posts"),
+            *[F.sum(flag).alias(c) for c, flag in flags.items()],
+        )
+        .select(
+            F.lit(season).alias("season"), "batter_name", "pitcher_name",
+            matchup_key("batter_name", "pitcher_name").alias("matchup"), "posts", "corrected_posts", *COUNTERS,
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr, matchup_key
-from plateline.operators import audits, batch, report, streaks
+from plateline.operators import audits, batch, report, scouting, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
 from plateline.workspace import run_folder, written
@@ -181,3 +181,7 @@ def matchup_hit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misfiled_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.misfiled_plays(_plays(spark, tables_dir))
 
+
+def platoon_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batters' season lines by the pitcher's hand, and pitchers' by the batter's side."""
+    return scouting.platoon_splits(_plays(spark, tables_dir), _players(spark, tables_dir))

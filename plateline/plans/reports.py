@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import average_text_sql, batting_average_sql, hits, total_walks
-from plateline.operators import audits, report
+from plateline.operators import audits, report, scouting
 from plateline.operators.ordering import with_row_position
 from plateline.schema import COUNTERS, REPORT_SEASONS, STATS_COLUMNS
 from plateline.sources import files, store
@@ -144,3 +144,14 @@ def best_pitcher_matchups(spark: SparkSession, tables_dir: str, min_at_bats: int
 def season_batting_leaders(spark: SparkSession, tables_dir: str, top: int = 10, min_at_bats: int = 50) -> DataFrame:
     """Per report season, the ten best batting averages among batters with 50 or more at-bats."""
     return report.season_batting_leaders(_stats(spark, tables_dir), top, min_at_bats)
+
+
+def matchup_game_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The games behind each requested pair's report, with the average up to then."""
+    plays, players = (files.read_table(spark, tables_dir, name) for name in ("plays", "players"))
+    return scouting.matchup_game_log(_requests(spark, tables_dir), plays, players)
+
+
+def matchup_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batting average to expect from each requested pair."""
+    return scouting.matchup_forecast(_requests(spark, tables_dir), _stats(spark, tables_dir))

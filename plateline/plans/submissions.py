@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateline.operators import submissions
 from plateline.plans.live import consume_topic
-from plateline.schema import COUNTERS
+from plateline.schema import COUNTERS, LIVE_SEASON
 from plateline.sources import files
 from plateline.sources.topic import Topic, publish_messages as append_to_topic
-from plateline.workspace import run_folder
+from plateline.workspace import run_folder, written
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,20 @@ def submissions_to_live_counters(spark: SparkSession, tables_dir: str) -> DataFr
     return consume_topic(spark, topic).select("season", "matchup", *COUNTERS)
 
 
-
 def double_submissions(spark: SparkSession, tables_dir: str, window_seconds: float = 60.0) -> DataFrame:
     """Accepted posts that repeat the previous post of the same content within a minute."""
     return submissions.double_submissions(_posts(spark, tables_dir), window_seconds)
+
+
+def credit_submissions(spark: SparkSession, tables_dir: str, aside_path: str | None = None) -> DataFrame:
+    """Count posts for roster players despite slips of case and spacing.
+
+    Posts with a name that fits nobody or several players are stored under
+    ``aside_path`` with that name, for review.
+    """
+    posts, players = _posts(spark, tables_dir), files.read_table(spark, tables_dir, "players")
+    typed = posts.selectExpr("explode(array(batter, pitcher)) AS typed").dropna()
+    names = written(spark, submissions.roster_names_for(typed, players), "typed-names")
+    named = submissions.with_roster_names(posts, names)
+    submissions.names_at_fault(named).write.parquet(aside_path or run_folder(spark, "posts-set-aside"))
+    return submissions.credited_counters(named, LIVE_SEASON)
