@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, units after a number and names (capitalised
 words inside a sentence) turn into typed placeholders, other words lose case and
-punctuation. Template windows of documents and items meet in a hash join. A
-match counts if the placeholders are filled consistently: one value of the item
-always stands for one value of the document.
+punctuation. Template windows of documents and items meet in a hash join.
+Matches that follow each other in both texts are one occurrence of the item. It
+counts if its placeholders are filled consistently: one value of the item always
+stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from plateline.llm.words import Words, text_pieces, window_hashes
 
 UNITS = "mm cm m km mg g kg t ml l s min h ms w kw v a hz khz mhz ghz pa kpa j kj cal kcal mph kmh ft lb oz percent"
 FILTER_BITS = 22
+# Words of a document from one match to the next of the same occurrence, at most.
+NEARBY = 50
 _NUMBER, _UNIT, _NAME = (np.uint64(n) for n in (0x51ED27, 0x7A3B91, 0x2C9F05))
 
 
@@ -34,15 +37,16 @@ def contaminated(
 ) -> DataFrame:
     """``(doc_id, items, covered)`` for each of ``documents(doc_id, text)`` that holds an item of ``benchmark(item_id, text)``.
 
-    A document holds an item if consistent matches cover ``coverage`` of the
-    item's words, or ``enough_words`` of them. ``items`` lists the items' ids as
+    A document holds an item if consistent matches of one occurrence cover
+    ``coverage`` of the item's words, or ``enough_words`` of them; what else the
+    document holds makes no difference. ``items`` lists the items' ids as
     text, ``covered`` is the greatest covered share. Items under ``window + 3``
     words are too short to tell from ordinary text. Null and empty texts match
     nothing, rows without id are not reported, and repeated ids are one document.
     """
     of_items = stored(
         spark,
-        benchmark.select(F.col("item_id").alias("id"), "text").mapInArrow(_templates(window, None), _WINDOWS),
+        benchmark.selectExpr("item_id as id", "xxhash64(text) as version", "text").mapInArrow(_templates(window, None), _WINDOWS),
         "items",
     ).where(F.col("words") >= window + 3)
     # A filter of fixed size tells tasks which windows can match at all; the join decides.
@@ -52,32 +56,29 @@ def contaminated(
     of_documents = stored(
         spark,
         documents.where("doc_id is not null")
-        .select(F.col("doc_id").alias("id"), "text")
+        .selectExpr("doc_id as id", "xxhash64(text) as version", "text")
         .mapInArrow(_templates(window, np.packbits(seen)), _WINDOWS),
         "windows",
     )
-    items = of_items.select("hash", F.col("id").alias("item_id"), "words", "place", F.col("fills").alias("item_fills"))
-    matches = stored(
-        spark,
-        of_documents.select("hash", F.col("id").alias("doc_id"), "fills").join(small(stored(spark, items, "items")), "hash"),
-        "matches",
+    items = of_items.select(
+        "hash", F.col("id").alias("item_id"), F.col("version").alias("item_version"), "words", "place", F.col("fills").alias("item_fills")
+    )
+    matches = of_documents.select("hash", F.col("id").alias("doc_id"), "version", F.col("place").alias("at"), "fills").join(
+        small(stored(spark, items, "items")), "hash"
     )
-    fills = (
-        matches.select("doc_id", "item_id", F.explode(F.arrays_zip("item_fills", "fills")).alias("fill"))
-        .where("fill.item_fills <> 0")
-        .groupBy("doc_id", "item_id", "fill.item_fills")
-        .agg((F.min("fill.fills") == F.max("fill.fills")).alias("same"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.avg(F.col("same").cast("int")).alias("consistent"))
+    # Texts that share an id are told apart, since places count from the start of a text.
+    pairs = matches.groupBy("doc_id", "version", "item_id", "item_version", "words").agg(
+        F.collect_set(F.struct("at", "place", "item_fills", "fills")).alias("matches")
     )
-    words = F.size(
-        F.array_distinct(F.flatten(F.transform(F.collect_set("place"), lambda p: F.sequence(p, p + window - 1))))
+    anywhere = F.size(
+        F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["place"], m["place"] + window - 1))))
     )
-    covered = matches.groupBy("doc_id", "item_id", "words").agg(words.alias("covered"))
+    least = F.least(F.lit(enough_words), coverage * F.col("words"))
     return (
-        covered.join(fills, ["doc_id", "item_id"], "left")
-        .where(F.coalesce("consistent", F.lit(1.0)) >= coverage)
-        .where((F.col("covered") >= enough_words) | (F.col("covered") >= coverage * F.col("words")))
+        stored(spark, pairs.where(anywhere >= least), "matches")
+        .select("doc_id", "item_id", "words", "matches")
+        .mapInArrow(_occurrences(window, coverage), "doc_id long, item_id long, words int, covered int")
+        .where(F.col("covered") >= least)
         .groupBy("doc_id")
         .agg(
             F.concat_ws(",", F.sort_array(F.collect_set("item_id")).cast("array<string>")).alias("items"),
@@ -86,7 +87,71 @@ def contaminated(
     )
 
 
-_WINDOWS = "id long, hash long, place int, words int, fills array<long>"
+def _occurrences(window: int, agreeing: float):
+    """The greatest number of an item's words that one occurrence in a document covers, for each pair of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            covered = [
+                _covered([(m["at"], m["place"], m["item_fills"], m["fills"]) for m in found.as_py()], window, agreeing)
+                for found in batch["matches"]
+            ]
+            columns = [batch["doc_id"], batch["item_id"], batch["words"], pa.array(covered, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "words", "covered"])
+
+    return run
+
+
+def _covered(matches: list[tuple[int, int, list[int], list[int]]], size: int, agreeing: float) -> int:
+    """Words of an item in its best occurrence, from matches ``(place in document, place in item, values, values)``.
+
+    Each match follows the one just before it in both texts, or else the nearby
+    one whose occurrence is longest, less the words put in or left out between.
+    """
+    matches.sort()
+    index = {m[:2]: k for k, m in enumerate(matches)}
+    before: list[int | None] = []
+    length: list[int] = []
+    for k, (at, place, _, _) in enumerate(matches):
+        last, best = index.get((at - 1, place - 1)), None
+        for other in range(k - 1, -1, -1) if last is None else ():
+            if at - matches[other][0] > NEARBY:
+                break
+            if matches[other][0] < at and matches[other][1] < place:
+                worth = length[other] - abs(at - matches[other][0] - place + matches[other][1])
+                if best is None or worth > best:
+                    last, best = other, worth
+        before.append(last)
+        length.append(size if last is None else length[last] + min(place - matches[last][1], size))
+    most = 0
+    for end in sorted(set(range(len(matches))).difference(before), key=length.__getitem__, reverse=True):
+        if length[end] <= most:
+            break
+        chain, k = [], end
+        while k is not None:
+            chain.append(k)
+            k = before[k]
+        most = max(most, _consistent([(length[k], *matches[k][2:]) for k in reversed(chain)], size, agreeing))
+    return most
+
+
+def _consistent(chain: list[tuple[int, list[int], list[int]]], size: int, agreeing: float) -> int:
+    """Words that an occurrence covers: all if its values agree, else those of its longest part without contradiction."""
+    seen: dict[int, dict[int, int]] = {}
+    start = most = 0
+    for k, (length, item_fills, fills) in enumerate(chain):
+        for ours, theirs in zip(item_fills, fills, strict=True):
+            if ours:
+                values = seen.setdefault(ours, {})
+                values[theirs] = k
+                start = max([start, *(last + 1 for value, last in values.items() if value != theirs)])
+        if start <= k:
+            most = max(most, length - chain[start][0] + size)
+    same = sum(len(values) == 1 for values in seen.values())
+    return chain[-1][0] if same >= agreeing * len(seen) else most
+
+
+_WINDOWS = "id long, version long, hash long, place int, words int, fills array<long>"
 
 
 def _templates(size: int, packed: np.ndarray | None):
@@ -108,6 +173,7 @@ def _templates(size: int, packed: np.ndarray | None):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"].take(pa.array(row)),
+                    batch["version"].take(pa.array(row)),
                     pa.array(hashes[at].view(np.int64)),
                     pa.array((at - first[row]).astype(np.int32)),
                     pa.array((first[row + 1] - first[row]).astype(np.int32)),
@@ -115,7 +181,7 @@ def _templates(size: int, packed: np.ndarray | None):
                         pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(fills.view(np.int64).ravel())
                     ),
                 ],
-                ["id", "hash", "place", "words", "fills"],
+                ["id", "version", "hash", "place", "words", "fills"],
             )
 
     return run

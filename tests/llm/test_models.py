@@ -91,6 +91,22 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, documents):
     assert contaminated(spark, table, benchmark.limit(0)).count() == 0
 
 
+def test_other_variants_in_a_document_do_not_hide_an_item(spark):
+    # Made-up questions of one template, and one that repeats its own words with other numbers.
+    def question(wagons, name, km):
+        return f"a train with {wagons} wagons leaves and {name} counts {km} km before {name} stops at the {wagons} wagons again"
+
+    basket = "put all of the 3 red apples in, then put all of the 5 red apples in, then put all of the 8 red apples in"
+    items = [(1, question(12, "Anna", 30)), (2, question(14, "Otto", 35)), (3, basket)]
+    sheet = [question(12, "Anna", 30), question(14, "Otto", 35), question(77, "Maria", 91)]
+    rows = [(1, f"{prose(1, 40)} {' '.join(sheet)} {prose(2, 40)}"), (2, f" {prose(3, 60)} ".join(sheet)), (3, f"{prose(4, 30)} {basket} {prose(5, 30)}")]
+    rows += [(4, f"{sheet[0][:60]} {prose(6, 5)} {sheet[1]}"), (4, prose(7, 80))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r["doc_id"]: (r["items"], r["covered"]) for r in contaminated(spark, table, benchmark).collect()}
+    assert found == {1: ("1,2", 1.0), 2: ("1,2", 1.0), 3: ("3", 1.0), 4: ("1,2", 1.0)}
+
+
 def test_clean_documents_are_left_alone(spark, data_root):
     tables = data_root / "sf0.01"
     documents = spark.read.parquet(str(tables / "documents.parquet"))
