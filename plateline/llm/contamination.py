@@ -5,7 +5,8 @@ words inside a sentence) turn into typed placeholders, other words lose case and
 punctuation. Template windows of documents and items meet in a hash join.
 Matches that follow each other in both texts are one occurrence of the item. It
 counts if its placeholders are filled consistently: one value of the item always
-stands for one value of the document.
+stands for one value of the document. Items of a few words, and windows that are
+mostly placeholders, meet by their own words instead, so that a copy is always found.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm.tables import small, stored
-from plateline.llm.words import Words, text_pieces, window_hashes
+from plateline.llm.words import Words, mix, text_pieces, window_hashes
 
 UNITS = "mm cm m km mg g kg t ml l s min h ms w kw v a hz khz mhz ghz pa kpa j kj cal kcal mph kmh ft lb oz percent"
 FILTER_BITS = 22
@@ -41,14 +42,18 @@ def contaminated(
     ``coverage`` of the item's words, or ``enough_words`` of them; what else the
     document holds makes no difference. ``items`` lists the items' ids as
     text, ``covered`` is the greatest covered share. Items under ``window + 3``
-    words are too short to tell from ordinary text. Null and empty texts match
-    nothing, rows without id are not reported, and repeated ids are one document.
+    words are too short to tell from ordinary text once values are replaced, so
+    a document holds them only if it has all their words in a row, with the same
+    marks standing between them; an item of one word is held wherever that word
+    stands. Null and empty texts match nothing, rows without id are not
+    reported, and repeated ids are one document.
     """
     of_items = stored(
         spark,
-        benchmark.selectExpr("item_id as id", "xxhash64(text) as version", "text").mapInArrow(_templates(window, None), _WINDOWS),
+        benchmark.selectExpr("item_id as id", "xxhash64(text) as version", "text").mapInArrow(_item_windows(window), _WINDOWS),
         "items",
-    ).where(F.col("words") >= window + 3)
+    )
+    short = [r["words"] for r in of_items.where(F.col("words") < window + 3).select("words").distinct().collect()]
     # A filter of fixed size tells tasks which windows can match at all; the join decides.
     slots = of_items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("slot")).distinct().toArrow()
     seen = np.zeros(1 << FILTER_BITS, bool)
@@ -57,7 +62,7 @@ def contaminated(
         spark,
         documents.where("doc_id is not null")
         .selectExpr("doc_id as id", "xxhash64(text) as version", "text")
-        .mapInArrow(_templates(window, np.packbits(seen)), _WINDOWS),
+        .mapInArrow(_document_windows(window, sorted(short), np.packbits(seen)), _WINDOWS),
         "windows",
     )
     items = of_items.select(
@@ -70,8 +75,9 @@ def contaminated(
     pairs = matches.groupBy("doc_id", "version", "item_id", "item_version", "words").agg(
         F.collect_set(F.struct("at", "place", "item_fills", "fills")).alias("matches")
     )
+    size = F.when(F.col("words") < window + 3, F.col("words")).otherwise(window)
     anywhere = F.size(
-        F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["place"], m["place"] + window - 1))))
+        F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["place"], m["place"] + size - 1))))
     )
     least = F.least(F.lit(enough_words), coverage * F.col("words"))
     return (
@@ -93,8 +99,10 @@ def _occurrences(window: int, agreeing: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             covered = [
-                _covered([(m["at"], m["place"], m["item_fills"], m["fills"]) for m in found.as_py()], window, agreeing)
-                for found in batch["matches"]
+                words
+                if words < window + 3
+                else _covered([(m["at"], m["place"], m["item_fills"], m["fills"]) for m in found.as_py()], window, agreeing)
+                for words, found in zip(batch["words"].to_pylist(), batch["matches"], strict=True)
             ]
             columns = [batch["doc_id"], batch["item_id"], batch["words"], pa.array(covered, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "words", "covered"])
@@ -154,48 +162,108 @@ def _consistent(chain: list[tuple[int, list[int], list[int]]], size: int, agreei
 _WINDOWS = "id long, version long, hash long, place int, words int, fills array<long>"
 
 
-def _templates(size: int, packed: np.ndarray | None):
-    """Template windows with their placeholders' values; with a filter, only those that it has."""
-    units = np.sort(Words(pa.array([UNITS]), fold_case=True, skip_marks=True).hashes)
+def _item_windows(size: int):
+    """Template windows of items, and exact ones where a template says too little or depends on the words before the item."""
+    units = _units()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = None if packed is None else np.unpackbits(packed).view(bool)
         for batch in text_pieces(batches):
-            template, values, first = _canonical(Words(batch["text"], fold_case=True, skip_marks=True), units)
-            hashes = window_hashes(template, size)
-            keep = np.ones(len(hashes), bool) if seen is None else seen[hashes >> np.uint64(64 - FILTER_BITS)]
-            at = np.flatnonzero(keep)
-            row = np.searchsorted(first, at, side="right") - 1
-            fills = values[at[:, None] + np.arange(size)]
-            # A window must lie in one text and have more words than placeholders.
-            good = (at + size <= first[row + 1]) & (2 * np.count_nonzero(fills, axis=1) < size)
-            at, row, fills = at[good], row[good], fills[good]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].take(pa.array(row)),
-                    batch["version"].take(pa.array(row)),
-                    pa.array(hashes[at].view(np.int64)),
-                    pa.array((at - first[row]).astype(np.int32)),
-                    pa.array((first[row + 1] - first[row]).astype(np.int32)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(fills.view(np.int64).ravel())
-                    ),
-                ],
-                ["id", "version", "hash", "place", "words", "fills"],
-            )
+            texts = _Texts(batch, units)
+            length = np.diff(texts.first)
+            hashes, at = texts.templates(size)
+            at = at[length[texts.rows(at)] >= size + 3]
+            yield texts.windows(hashes, at, size)
+            hashes, every = texts.exact(size)
+            row = texts.rows(every)
+            opening = every == texts.first[row]
+            yield texts.windows(hashes, every[(length[row] >= size + 3) & (opening | ~np.isin(every, at))], size)
+            for words in range(1, size + 3):
+                hashes, every = texts.exact(words)
+                yield texts.windows(hashes, every[length[texts.rows(every)] == words], words)
 
     return run
 
 
+def _document_windows(size: int, short: list[int], packed: np.ndarray):
+    """Template and exact windows of documents that the filter has, the latter also in the sizes of ``short`` items."""
+    units = _units()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.unpackbits(packed).view(bool)
+        for batch in text_pieces(batches):
+            texts = _Texts(batch, units)
+            yield texts.windows(*texts.templates(size, seen), size)
+            for words in sorted({size, *short}):
+                yield texts.windows(*texts.exact(words, seen), words)
+
+    return run
+
+
+def _units() -> np.ndarray:
+    return np.sort(Words(pa.array([UNITS]), fold_case=True, skip_marks=True).hashes)
+
+
+class _Texts:
+    """The words of a batch of texts, as templates and as they stand."""
+
+    def __init__(self, batch: pa.RecordBatch, units: np.ndarray):
+        self.batch = batch
+        words = Words(batch["text"], fold_case=True, skip_marks=True)
+        self.template, self.values, self.plain, self.marked, self.first = _canonical(words, units)
+
+    def rows(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first, at, side="right") - 1
+
+    def _inside(self, hashes: np.ndarray, size: int, seen: np.ndarray | None) -> np.ndarray:
+        """Places of the windows that lie in one text and pass the filter."""
+        at = np.arange(len(hashes)) if seen is None else np.flatnonzero(seen[hashes >> np.uint64(64 - FILTER_BITS)])
+        return at[at + size <= self.first[self.rows(at) + 1]]
+
+    def templates(self, size: int, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of template windows, and the places of those with more words than placeholders."""
+        hashes = window_hashes(self.template, size)
+        at = self._inside(hashes, size, seen)
+        return hashes, at[2 * np.count_nonzero(self.values[at[:, None] + np.arange(size)], axis=1) < size]
+
+    def exact(self, size: int, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of windows of unreplaced words with the marks that stand between them, and their places."""
+        last = self.plain[size - 1 :]
+        hashes = mix(last + np.uint64(size))
+        if size > 1:
+            hashes = mix(hashes + window_hashes(self.marked, size - 1)[: len(last)])
+        return hashes, self._inside(hashes, size, seen)
+
+    def windows(self, hashes: np.ndarray, at: np.ndarray, size: int) -> pa.RecordBatch:
+        row = self.rows(at)
+        fills = self.values[at[:, None] + np.arange(size)]
+        return pa.RecordBatch.from_arrays(
+            [
+                self.batch["id"].take(pa.array(row)),
+                self.batch["version"].take(pa.array(row)),
+                pa.array(hashes[at].view(np.int64)),
+                pa.array((at - self.first[row]).astype(np.int32)),
+                pa.array((self.first[row + 1] - self.first[row]).astype(np.int32)),
+                pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(fills.view(np.int64).ravel())
+                ),
+            ],
+            ["id", "version", "hash", "place", "words", "fills"],
+        )
+
+
 _DIGIT = np.isin(np.arange(256), np.arange(0x30, 0x3A))
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?:"])
 _LETTER_OR_DIGIT = _DIGIT | np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 
 
-def _canonical(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hashes, placeholder values (0 for plain words) and each row's first word, without bare punctuation."""
+def _canonical(words: Words, units: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words without bare punctuation, and each row's first one.
+
+    The words come as template hashes, placeholder values (0 for plain words),
+    own hashes, and own hashes together with the bare punctuation that follows.
+    """
     if not len(words.begins):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(words.first), np.int64)
+        return *(np.zeros(0, np.uint64) for _ in range(4)), np.zeros(len(words.first), np.int64)
     data = words.data
 
     def any_of(kind: np.ndarray) -> np.ndarray:
@@ -212,4 +280,7 @@ def _canonical(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words.hashes)
     values = np.where(number | unit | name, words.hashes | np.uint64(1), np.uint64(0))
     first = np.concatenate([[0], np.cumsum(real)])[words.first]
-    return template[real], values[real], first
+    marks = np.zeros(len(real) + 1, np.uint64)
+    np.cumsum(np.where(real, np.uint64(0), mix(lead)), out=marks[1:])
+    plain, ends = words.hashes[real], np.append(np.flatnonzero(real), len(real))
+    return template[real], values[real], plain, plain + marks[ends[1:]] - marks[ends[:-1]], first

@@ -107,6 +107,17 @@ def test_other_variants_in_a_document_do_not_hide_an_item(spark):
     assert found == {1: ("1,2", 1.0), 2: ("1,2", 1.0), 3: ("3", 1.0), 4: ("1,2", 1.0)}
 
 
+def test_copies_of_short_items_and_of_items_full_of_values_are_found(spark):
+    # Made-up questions; the documents after the first five hold them only in part or with other values.
+    items = ["Compute 12 + 7 * 3 - 4 / 2 + 9 - 8", "Ben has 3, Anna has 4, Tom has 5, Eva has 6. Total?", "What is the capital of Mongolia?", "Add 5 + 3", "Entropy?"]
+    others = ["What is the capital of Peru?", "Add 5 - 3", "Compute 12 + 7", "Ben has 3, Anna has 4", "the capital of Mongolia", ""]
+    texts = [f"{prose(k, 30)} so {text} {prose(k + 50, 30)}" for k, text in enumerate(items + others)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r["doc_id"]: (r["items"], r["covered"]) for r in contaminated(spark, table, benchmark).collect()}
+    assert found == {k: (str(k), 1.0) for k in range(5)}
+
+
 def test_clean_documents_are_left_alone(spark, data_root):
     tables = data_root / "sf0.01"
     documents = spark.read.parquet(str(tables / "documents.parquet"))
