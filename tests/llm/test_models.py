@@ -118,6 +118,14 @@ def test_copies_of_short_items_and_of_items_full_of_values_are_found(spark):
     assert found == {k: (str(k), 1.0) for k in range(5)}
 
 
+def test_phrases_far_apart_are_no_item(spark):
+    item = prose(900, 60).split()
+    phrases = [" ".join(item[k : k + 5]) for k in (0, 20, 40)]
+    table = spark.createDataFrame([(1, f" {prose(3, 400)} ".join(phrases)), (2, " ".join(item[:20]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [r["doc_id"] for r in contaminated(spark, table, benchmark).collect()] == [2]
+
+
 def test_clean_documents_are_left_alone(spark, data_root):
     tables = data_root / "sf0.01"
     documents = spark.read.parquet(str(tables / "documents.parquet"))
