@@ -1,8 +1,7 @@
 """Token counts of every prefix of a text, for totals, truncation and budgets without encoding again.
 
-The count at the end of a segment is the count before it plus the segment's
-own, so one pass over a text fills the table for all prefixes that end with a
-word, a run of marks or a run of white space.
+The count of a prefix that ends inside a segment is the count before the segment
+plus that of the segment's own prefix, so one pass over a text fills the table.
 """
 
 from __future__ import annotations
@@ -15,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateline.llm.prefixes import PrefixCounter
 from plateline.llm.tokens import SegmentTokenizer, tokenizer
+from plateline.llm.words import text_pieces
 
 ROWS_AT_ONCE = 500
 
@@ -24,31 +25,39 @@ def prefix_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, n_bytes, ends, counts)`` for every row of ``documents(doc_id, text)``.
 
     ``counts[i]`` is the exact number of tokens of the text's first ``ends[i]``
-    characters; the last entry is the whole text's. Null and empty texts have
+    characters, for every prefix; the last entry is the whole text's. Null and empty texts have
     empty tables. Rows are independent, so repeated or missing ids do no harm.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with tokenizer(tokenizer_file) as known:
-            for batch in batches:
+            counter = PrefixCounter(known)
+            for batch in text_pieces(batches):
                 for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                    yield _tabled(batch.slice(at, ROWS_AT_ONCE), known)
+                    yield _tabled(batch.slice(at, ROWS_AT_ONCE), known, counter)
 
     schema = "doc_id long, ends array<int>, counts array<int>, n_bytes long"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _tabled(rows: pa.RecordBatch, known: SegmentTokenizer) -> pa.RecordBatch:
-    found = known.split(rows["text"].to_pylist())
-    ids = known.known
-    ends = [np.cumsum(np.fromiter(map(len, own), np.int32, len(own)), dtype=np.int32) for own in found]
-    counts = [np.cumsum(np.fromiter([len(ids[s]) // 4 for s in own], np.int32, len(own)), dtype=np.int32) for own in found]
-    offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+def _tabled(rows: pa.RecordBatch, known: SegmentTokenizer, counter: PrefixCounter) -> pa.RecordBatch:
+    found = [known.segments(text) for text in rows["text"].to_pylist()]
+    own = counter.learn(set().union(*found))
+    parts = [own[segment] for segments in found for segment in segments]
+    counts = np.frombuffer(b"".join(parts), np.int32)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    totals = np.concatenate([[0], np.cumsum(counts[np.cumsum(sizes) - 1], dtype=np.int64)])
+    first = np.cumsum([0, *map(len, found)])
+    before = totals[:-1] - np.repeat(totals[first[:-1]], np.diff(first))
+    counts = counts + np.repeat(before.astype(np.int32), sizes)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])[first]
+    ends = np.arange(1, len(counts) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
+    offsets = pa.array(offsets, pa.int32())
     return pa.RecordBatch.from_arrays(
         [
             rows["doc_id"],
-            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ends))),
-            pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(counts))),
+            pa.ListArray.from_arrays(offsets, pa.array(ends, pa.int32())),
+            pa.ListArray.from_arrays(offsets, pa.array(counts)),
             pc.binary_length(rows["text"]).fill_null(0).cast(pa.int64()),
         ],
         ["doc_id", "ends", "counts", "n_bytes"],
@@ -61,6 +70,10 @@ def total_tokens(counts: str = "counts") -> Column:
 
 
 def characters_within(budget: int, ends: str = "ends", counts: str = "counts") -> Column:
-    """Characters of the longest tabled prefix that has at most ``budget`` tokens."""
-    fitting = F.size(F.filter(counts, lambda n: n <= budget))
-    return F.when(fitting > 0, F.try_element_at(ends, fitting)).otherwise(0).cast("long")
+    """Characters of the longest prefix that has at most ``budget`` tokens."""
+    # A letter more can make a token less, so the last prefix that fits is sought, not the first that does not.
+    fitting = F.filter(ends, lambda _, k: F.get(counts, k) <= budget)
+    longest = F.when(total_tokens(counts) <= budget, F.try_element_at(ends, F.lit(-1))).otherwise(
+        F.try_element_at(fitting, F.lit(-1))
+    )
+    return F.coalesce(longest, F.lit(0)).cast("long")

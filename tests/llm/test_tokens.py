@@ -47,6 +47,19 @@ def test_counts_hold_for_every_tabled_prefix(spark, documents, no_documents, voc
     assert prefix_tokens(no_documents, vocabulary("byte_bpe_50k.json")).count() == 0
 
 
+def test_text_without_white_space_is_counted_at_every_prefix(spark, vocabulary):
+    plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    # Made-up strings; the last one mixes signs that tokens join and split.
+    texts = ["日本語のテキスト" * 12, "x" * 150, "QmFzZTY0IGRhdGE" * 8, "don't!!'s12é" * 10, "a few plain words"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tabled = prefix_tokens(table, vocabulary("byte_bpe_50k.json"))
+    for r in tabled.select("*", characters_within(20).alias("fit")).collect():
+        text = texts[r["doc_id"]]
+        counts = [len(plain.encode(text[:end], add_special_tokens=False).ids) for end in range(1, len(text) + 1)]
+        assert (r["ends"], r["counts"]) == (list(range(1, len(text) + 1)), counts)
+        assert r["fit"] == max(end for end, n in enumerate(counts, 1) if n <= 20)
+
+
 def test_packing_places_every_id_once(spark, documents, no_documents, vocabulary):
     plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     pieces = packed_sequences(spark, documents, vocabulary("word_bpe_49k.json"), capacity=256).collect()
