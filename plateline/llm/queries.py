@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm.archives import read_archives, write_archives
+from plateline.llm.clusters import clustered
 from plateline.llm.contamination import contaminated
+from plateline.llm.fill_in_middle import fill_in_middle, restored_text
 from plateline.llm.labelled import held_out
 from plateline.llm.near_duplicates import near_duplicates
 from plateline.llm.neighbours import nearest_neighbours
 from plateline.llm.packing import packed_sequences
 from plateline.llm.quality import quality_scores
 from plateline.llm.repeated_passages import without_repeated_passages
+from plateline.llm.secrets import SECRET_RULES, secret_spans
 from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
 from plateline.llm.toxicity import toxicity_scores
 from plateline.llm.url_rules import Rule, judged_urls
@@ -121,3 +124,38 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity_scores(documents, documents, _table(spark, tables_dir, "labels"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passwords, access keys and long hexadecimal keys in every document."""
+    found = secret_spans(spark, _table(spark, tables_dir, "documents"), SECRET_RULES)
+    counts = [
+        F.size(F.filter("secrets", lambda s, kind=rule.kind: s.kind == kind)).cast("long").alias(f"n_{rule.kind}")
+        for rule in SECRET_RULES
+    ]
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    listed = found.select("doc_id", *counts, spans.alias("spans"))
+    return listed.withColumn("base_sha256", F.sha2("spans", 256))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training; digests show that nothing was lost."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort all embeddings into 16 clusters."""
+    found = clustered(spark, _table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    )
