@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm.archives import read_archives, write_archives
@@ -129,10 +129,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find passwords, access keys and long hexadecimal keys in every document."""
     found = secret_spans(spark, _table(spark, tables_dir, "documents"), SECRET_RULES)
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=rule.kind: s.kind == kind)).cast("long").alias(f"n_{rule.kind}")
-        for rule in SECRET_RULES
-    ]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(rule.kind) for rule in SECRET_RULES]
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     listed = found.select("doc_id", *counts, spans.alias("spans"))
     return listed.withColumn("base_sha256", F.sha2("spans", 256))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from plateline.llm.fill_in_middle import fill_in_middle, restored_text
+from plateline.llm.queries import infilling_texts
 
 LINES = re.compile(r"[^\n]*\n|[^\n]+")
 
@@ -41,3 +42,17 @@ def test_texts_are_cut_and_restored(spark, documents, no_documents):
 
 def test_the_table_is_cut_and_restored(spark, data_root):
     assert_cut(spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text"))
+
+
+def test_digests_of_the_table(spark, data_root):
+    folder = str(data_root / "odd")
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    want = Counter()
+    for doc_id, text in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        n, form, prefix, middle, output = cut_by_hand(doc_id, text)
+        lengths = (None, None) if form == "plain" else (len(prefix), len(middle))
+        want[(doc_id, n, form, *lengths, digest(output), digest(text or ""))] += 1
+    assert Counter(map(tuple, infilling_texts(spark, folder).collect())) == want

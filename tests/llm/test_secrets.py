@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
 
+from plateline.llm.queries import document_secrets
 from plateline.llm.secrets import SECRET_RULES, SecretRule, secret_spans
 from plateline.llm.trigrams import required_trigrams
 
@@ -45,6 +47,20 @@ def test_spans_of_the_table_equal_a_plain_scan(spark, data_root):
     assert sum(map(len, (spans for _, spans in want))) > 10
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_listed_secrets_of_the_tables(spark, data_root, tables):
+    rows = spark.read.parquet(str(data_root / tables / "documents.parquet")).select("doc_id", "text").collect()
+    want = []
+    for doc_id, text in rows:
+        spans = plain_scan(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        counts = [sum(kind == k for _, _, kind in spans) for k in ("assign", "access", "hex")]
+        want.append((doc_id, *counts, listed, hashlib.sha256(listed.encode()).hexdigest()))
+    found = document_secrets(spark, str(data_root / tables))
+    assert found.columns == ["doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256"]
+    assert Counter(map(tuple, found.collect())) == Counter(want)
+
+
 def test_rules_alone_and_together_agree(spark, documents):
     rules = [SecretRule("text", "thin(ed|ly)"), SecretRule("doc_id", r"\p{Lu}[a-z]+ly")]
     both = secret_spans(spark, documents, rules).collect()
