@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr, matchup_key
-from plateline.operators import audits, batch, report, scouting, streaks
+from plateline.operators import audits, batch, ratings, recovery, report, scouting, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
 from plateline.workspace import run_folder, written
@@ -185,3 +185,16 @@ def misfiled_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def platoon_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batters' season lines by the pitcher's hand, and pitchers' by the batter's side."""
     return scouting.platoon_splits(_plays(spark, tables_dir), _players(spark, tables_dir))
+
+
+def opponent_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All batters and pitchers rated together, each allowing for the opponents met."""
+    return ratings.opponent_adjusted_ratings(spark, _stats(spark, tables_dir))
+
+
+def recover_matchup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The players behind stored keys without names; a copy of the store gets the names found."""
+    stats = _stats(spark, tables_dir)
+    found = written(spark, recovery.recover_matchup_names(spark, stats, _players(spark, tables_dir)), "recovered-names")
+    store.write_season_stats(recovery.with_recovered_names(stats, found), run_folder(spark, "season-stats-named"))
+    return found
