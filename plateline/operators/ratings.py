@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import hits, zero
@@ -44,73 +44,85 @@ def opponent_adjusted_ratings(spark: SparkSession, stats: DataFrame, tolerance:
     The penalty also bounds the error: no rating is further from the solution
     than the length of the gradient, at which the search stops below ``tolerance``.
     """
-    pairs = written(spark, rated_pairs(stats), "rated-pairs")
+    # Players are told apart by role and name in one text, so that both joins share one table.
+    roles = {role: F.concat(F.lit(f"{role} "), F.col(role)) for role in ROLES}
+    pairs = written(spark, rated_pairs(stats).withColumns(roles), "rated-pairs")
     at_bats, hit_count = pairs.agg(F.sum("ab"), F.sum("hits")).first()
-    lines = _per_player(pairs, F.col("ab").alias("ab"), F.col("hits").alias("hits"))
+    lines = pairs.select(_both(F.col("ab"), F.col("hits"))).groupBy("player").agg(F.sum("ab").alias("ab"), F.sum("hits").alias("hits"))
     average = hit_count / at_bats if at_bats else 0.0
     if 0 < average < 1:
         base = math.log(average / (1 - average))
-        players = _fitted(spark, pairs, written(spark, lines, "rated-players"), base, tolerance)
+        lines = written(spark, lines, "rated-players")
+        lines = lines.join(_fitted(spark, pairs, lines, base, tolerance), "player")
         adjusted = _chance(F.lit(base) + F.col("rating"))
     else:  # every at-bat was a hit, or none was
-        players, adjusted = lines, F.lit(float(average))
-    return players.select("role", "name", "ab", (F.col("hits") / F.col("ab")).alias("avg"), adjusted.alias("adjusted_avg"))
+        adjusted = F.lit(float(average))
+    role = F.substring_index("player", " ", 1)
+    return lines.select(
+        role.alias("role"),
+        F.expr("substring(player, locate(' ', player) + 1)").alias("name"),
+        "ab",
+        (F.col("hits") / F.col("ab")).alias("avg"),
+        adjusted.alias("adjusted_avg"),
+    )
 
 
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _per_player(pairs: DataFrame, *values: Column) -> DataFrame:
-    """Sums of ``values`` over the pairs of each batter and of each pitcher."""
-    columns = pairs.select(*values).columns
-    both = F.inline(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("name"), *values) for r in ROLES]))
-    return pairs.select(both).groupBy("role", "name").agg(*[F.sum(c).alias(c) for c in columns])
+def _both(*values: Column) -> Column:
+    """A row for the batter and a row for the pitcher of each pair, each with ``values``."""
+    return F.inline(F.array(*[F.struct(F.col(role).alias("player"), *values) for role in ROLES]))
 
 
 def _fitted(spark: SparkSession, pairs: DataFrame, lines: DataFrame, base: float, tolerance: float) -> DataFrame:
-    """``lines`` with the column ``rating``."""
+    """``(player, rating)`` for every player of ``lines``."""
     mark = F.broadcast if fits_broadcast(lines) else lambda side: side
 
-    def summed(players: DataFrame, value: str, *sums: Column) -> DataFrame:
-        """``players`` with sums over their pairs; these see both players' ``rating`` and ``value`` added up."""
-        met = pairs
-        for role in ROLES:
-            of_role = players.where(F.col("role") == role)
-            met = met.join(mark(of_role.select(F.col("name").alias(role), F.struct("rating", value).alias(f"_{role}"))), role)
-        together = [(F.col(f"_batter.{c}") + F.col(f"_pitcher.{c}")).alias(c) for c in ("rating", value)]
-        met = met.select(*pairs.columns, *together).withColumn("chance", _chance(F.lit(base) + F.col("rating")))
-        return players.join(mark(_per_player(met, *sums)), ["role", "name"])
+    def summed(players: DataFrame, *sums: Column) -> DataFrame:
+        """``players`` with sums over their pairs; these see both players' ``rating`` and ``way`` added up."""
+        side = mark(players.select("player", "rating", "way"))
+        b, p = side.alias("b"), side.alias("p")
+        met = pairs.join(b, F.col("batter") == F.col("b.player")).join(p, F.col("pitcher") == F.col("p.player"))
+        met = met.select(*pairs.columns, *[(F.col(f"b.{c}") + F.col(f"p.{c}")).alias(c) for c in ("rating", "way")])
+        added = met.withColumn("chance", _chance(F.lit(base) + F.col("rating"))).select(_both(*sums))
+        # A player's own row joins in as one more summand, which saves a join.
+        rows = players.unionByName(added, allowMissingColumns=True)
+        return rows.groupBy("player").agg(*[F.sum(c).alias(c) for c in rows.columns if c != "player"])
+
+    def kept(players: DataFrame, *totals: Column) -> tuple[DataFrame, list[float]]:
+        """``players`` written and read back, and totals over them taken on the way."""
+        seen = Observation()
+        rows = written(spark, players.observe(seen, *[t.alias(str(k)) for k, t in enumerate(totals)]), "ratings")
+        return rows, [seen.get[str(k)] for k in range(len(totals))]
 
     weight = F.col("ab") * F.col("chance") * (1 - F.col("chance"))
-    players = lines.select("role", "name", F.lit(0.0).alias("rating"), F.lit(0.0).alias("step"))
+    excess = F.col("hits") - F.col("ab") * F.col("chance")
+    players = lines.select("player", F.lit(0.0).alias("rating"))
     while True:
-        sloped = summed(
-            players, "step", (F.col("hits") - F.col("ab") * F.col("chance")).alias("excess"), weight.alias("weight")
-        ).select(
-            "role", "name", "rating", (F.col("excess") - F.col("rating")).alias("left"), (F.col("weight") + 1).alias("scale")
-        )
-        state = written(
-            spark, sloped.select("*", F.lit(0.0).alias("step"), (F.col("left") / F.col("scale")).alias("way")), "ratings"
+        sloped = summed(players.withColumn("way", F.lit(0.0)), excess.alias("excess"), weight.alias("weight"))
+        left, scale = F.col("excess") - F.col("rating"), F.col("weight") + 1
+        state = sloped.select(
+            "player", "rating", F.lit(0.0).alias("step"), scale.alias("scale"), left.alias("left"), (left / scale).alias("way")
         )
-        slope, size = state.agg(F.sqrt(F.sum(F.col("left") ** 2)), F.sum(F.col("left") * F.col("way"))).first()
+        state, (square, size) = kept(state, F.sum(F.col("left") ** 2), F.sum(F.col("left") * F.col("way")))
+        slope = math.sqrt(square)
         if slope <= tolerance:
-            return lines.join(mark(state.select("role", "name", "rating")), ["role", "name"])
+            return state.select("player", "rating")
         enough = size * max(min(SOLVED_TO, slope), tolerance / 3 / slope) ** 2
         while size > enough:
-            bent = summed(state, "way", (weight * F.col("way")).alias("pull"))
-            bent = written(spark, bent.withColumn("pull", F.col("pull") + F.col("way")), "ratings")
+            bent = summed(state, (weight * F.col("way")).alias("pull")).withColumn("pull", F.col("pull") + F.col("way"))
             scaled = F.col("pull") / F.col("scale")
-            along, across, square = bent.agg(
-                F.sum(F.col("way") * F.col("pull")), F.sum(F.col("left") * scaled), F.sum(F.col("pull") * scaled)
-            ).first()
+            bent, (along, across, square) = kept(
+                bent, F.sum(F.col("way") * F.col("pull")), F.sum(F.col("left") * scaled), F.sum(F.col("pull") * scaled)
+            )
             length = size / along
             smaller = max(size - 2 * length * across + length**2 * square, 0.0)
             left = F.col("left") - length * F.col("pull")
             state = bent.select(
-                "role", "name", "rating", "scale", left.alias("left"),
-                (F.col("step") + length * F.col("way")).alias("step"),
+                "player", "rating", (F.col("step") + length * F.col("way")).alias("step"), "scale", left.alias("left"),
                 (left / F.col("scale") + smaller / size * F.col("way")).alias("way"),
             )
             size = smaller
-        players = state.select("role", "name", (F.col("rating") + F.col("step")).alias("rating"), F.lit(0.0).alias("step"))
+        players = state.select("player", (F.col("rating") + F.col("step")).alias("rating"))
