@@ -122,11 +122,17 @@ def named_counters(
     seasons: list[int] | None = None,
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Counters per season and id pair with both players' names, not yet summed by name.
+    """Counters per season and id pair with both players' names, not yet summed by name."""
+    return with_both_names(counters_by_ids(plays, seasons), players, max_broadcast_rows)
+
+
+def with_both_names(
+    by_ids: DataFrame, players: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """``by_ids`` with the names behind its ``batter`` and ``pitcher`` ids.
 
     An id on several roster lines gives a row for each; ids without a full name drop.
     """
-    by_ids = counters_by_ids(plays, seasons)
     names = bounded(
         players.select(
             F.col("player_id").alias("id"), full_name("first_name", "last_name").alias("name")

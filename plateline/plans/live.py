@@ -36,7 +36,7 @@ def streamed_table(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parque[t]"
 
 
-def _finish(query: StreamingQuery) -> None:
+def finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -65,7 +65,7 @@ def run_live_updates(
     events = live.decoded_stream(
         messages, legacy_triples, redelivery_window, dedupe=topic.format != "kafka"
     )
-    _finish(live.start_live_updates(events, deltas, checkpoint, stream_id, season))
+    finish(live.start_live_updates(events, deltas, checkpoint, stream_id, season))
 
 
 def consume_topic(
@@ -128,7 +128,7 @@ def running_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = topic_of(tables_dir)
     events = live.decoded_stream(stream_topic(spark, topic), dedupe=topic.format != "kafka")
     out = run_folder(spark, "running-counters")
-    _finish(answers.start_running_counters(events, out, run_folder(spark, "running-checkpoint")))
+    finish(answers.start_running_counters(events, out, run_folder(spark, "running-checkpoint")))
     return answers.latest_totals(answers.read_batches(spark, out))
 
 
@@ -153,7 +153,7 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query)
+    finish(query)
     return answers.read_batches(spark, out, "msg_offset bigint, value string, batch_id bigint").drop("batch_id")
 
 
@@ -223,7 +223,7 @@ def answer_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.readStream.schema(REQUEST_SCHEMA).parquet(streamed_table(tables_dir, "stat_requests"))
     )
     out = run_folder(spark, "report-answers")
-    _finish(answers.start_report_answers(requests, wide, out, run_folder(spark, "answers-checkpoint")))
+    finish(answers.start_report_answers(requests, wide, out, run_folder(spark, "answers-checkpoint")))
     return answers.read_batches(spark, out).drop("batch_id")
 
 

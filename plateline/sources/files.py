@@ -63,11 +63,18 @@ def read_plays(
     season's directory counts for that season. A season without a directory has
     no plays; it is an error if none of them has one.
     """
-    plays = (
-        spark.read.options(**CSV_TEXT_OPTIONS)
-        .option("header", "false")
-        .schema(PLAY_FILE_SCHEMA)
-        .csv(season_paths(root, seasons, dir_pattern))
-    )
+    reader = spark.read.options(**CSV_TEXT_OPTIONS).option("header", "false").schema(PLAY_FILE_SCHEMA)
+    return _with_season(reader.csv(season_paths(root, seasons, dir_pattern)))
+
+
+def stream_plays(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Play files of all seasons' directories under ``root``, as they arrive."""
+    reader = spark.readStream.options(**CSV_TEXT_OPTIONS).option("header", "false").schema(PLAY_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _with_season(reader.csv(f"{root.rstrip('/')}/*"))
+
+
+def _with_season(plays: DataFrame) -> DataFrame:
     season = F.regexp_extract(F.col("_metadata.file_path"), SEASON_DIR_PATTERN, 1).cast("int")
     return plays.select(*PLAY_FILE_SCHEMA.fieldNames(), season.alias("season"))
