@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plateline.operators import batch, report
+from plateline.operators.messages import counted_records, decode_stats, parse_messages
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY, REQUEST_SCHEMA
 from plateline.sources import files, store
 from plateline.sources.topic import Topic, stream_topic
 from plateline.streaming import answers, live
+from plateline.streaming.delivered import ledger_before, not_delivered, record_delivered
 from plateline.workspace import run_folder, written
 
 
@@ -52,20 +54,19 @@ def run_live_updates(
     season: int = LIVE_SEASON,
     legacy_triples: bool = False,
     max_files_per_trigger: int | None = None,
-    redelivery_window: str | None = None,
 ) -> None:
     """Consume everything new in the topic since the checkpoint and store its deltas.
 
     Run again with the same checkpoint to resume: only records not yet
     counted are read, so the stored totals equal one uninterrupted run.
-    Records are de-duplicated by key only for file-backed topics, which may
-    hold redelivered copies; a Kafka source delivers each offset once.
+    File-backed topics may hold redelivered copies, which are passed over
+    however late they come; a Kafka source delivers each offset once.
     """
     messages = stream_topic(spark, topic, max_files_per_trigger)
-    events = live.decoded_stream(
-        messages, legacy_triples, redelivery_window, dedupe=topic.format != "kafka"
+    once = topic.format != "kafka"
+    finish(
+        live.start_live_updates(messages, deltas, checkpoint, stream_id, season, legacy_triples=legacy_triples, once=once)
     )
-    finish(live.start_live_updates(events, deltas, checkpoint, stream_id, season))
 
 
 def consume_topic(
@@ -125,8 +126,7 @@ def reprocess_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Never-expiring running totals per matchup over the topic stream."""
-    topic = topic_of(tables_dir)
-    events = live.decoded_stream(stream_topic(spark, topic), dedupe=topic.format != "kafka")
+    events = decode_stats(parse_messages(stream_topic(spark, topic_of(tables_dir)))).dropDuplicates(RECORD_KEY)
     out = run_folder(spark, "running-counters")
     finish(answers.start_running_counters(events, out, run_folder(spark, "running-checkpoint")))
     return answers.latest_totals(answers.read_batches(spark, out))
@@ -139,16 +139,18 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized by adaptive execution rather than one per state partition, and a
     replayed micro-batch overwrites its own folder.
     """
-    stream = stream_topic(spark, topic_of(tables_dir)).dropDuplicates(RECORD_KEY)
-    out = run_folder(spark, "messages")
+    out, delivered = run_folder(spark, "messages"), run_folder(spark, "delivered")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("msg_offset", "value").hint("rebalance").write.mode("overwrite").parquet(
+        ledger = ledger_before(spark, delivered, batch_id)
+        new = not_delivered(counted_records(batch), ledger)
+        new.select("msg_offset", "value").hint("rebalance").write.mode("overwrite").parquet(
             answers.batch_path(out, batch_id)
         )
+        record_delivered(ledger, batch, delivered, batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(write)
+        stream_topic(spark, topic_of(tables_dir)).writeStream.foreachBatch(write)
         .option("checkpointLocation", run_folder(spark, "messages-checkpoint"))
         .trigger(availableNow=True)
         .start()

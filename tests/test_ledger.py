@@ -72,7 +72,7 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_directory(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_windowed_dedupe_drops_copies_within_the_window(spark, tmp_path):
+def test_copies_in_a_later_batch_are_passed_over(spark, tmp_path):
     import datetime as dt
 
     base = dt.datetime(2015, 5, 1, 12, 0, 0)
@@ -83,7 +83,7 @@ def test_windowed_dedupe_drops_copies_within_the_window(spark, tmp_path):
         spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
     deltas = str(tmp_path / "deltas")
     run_live_updates(spark, Topic(path=str(tmp_path / "topic")), deltas, str(tmp_path / "cp"),
-                     max_files_per_trigger=1, redelivery_window="1 hour")
+                     max_files_per_trigger=1)
     got = {r["matchup"]: (r["pa"], r["ab"], r["hr"]) for r in live.live_totals(spark, deltas).collect()}
     assert got == {"AB": (2, 1, 0), "CD": (0, 0, 1)}
 
