@@ -101,6 +101,16 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType(), True),
 ])
 
+# The same record as the broker delivers it; offsets start anew in each partition.
+BROKER_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType(), True),
+    T.StructField("value", T.BinaryType(), True),
+    T.StructField("topic", T.StringType(), True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+])
+
 RECORD_KEY = ["topic", "topic_partition", "msg_offset"]
 
 FORM_POST_SCHEMA = T.StructType(

@@ -5,8 +5,12 @@ Names and ids are invented for the tests.
 
 from __future__ import annotations
 
-from plateline.schema import PLAY_FIELDS
+import datetime as dt
+
+from plateline.plans.live import consume_topic
+from plateline.schema import BROKER_SCHEMA, MESSAGE_SCHEMA, PLAY_FIELDS
 from plateline.sources import files
+from plateline.sources.topic import Topic, read_topic, to_broker
 
 
 def test_roster_keeps_empty_text_apart_from_missing_fields(spark, tmp_path):
@@ -30,3 +34,24 @@ def test_play_season_comes_from_either_folder_style(spark, tmp_path):
     row = keyed.first()
     assert row["batter"] == "b1" and row["game_id"] == "ABC201504010" and row["pitcher"] is None
     assert len(plain.columns) == len(PLAY_FIELDS) + 1
+
+
+def test_broker_records_become_messages_and_back(spark, tmp_path):
+    at = dt.datetime(2015, 5, 1, 12)
+    records = [(b"k", "é<stats>".encode(), "t", 2, 7, at), (None, None, "t", 0, 7, at)]
+    spark.createDataFrame(records, BROKER_SCHEMA).write.parquet(str(tmp_path / "archive"))
+    archive = Topic(format="records", path=str(tmp_path / "archive"), name="t")
+    messages = read_topic(spark, archive)
+    assert messages.schema == MESSAGE_SCHEMA
+    got = {r["topic_partition"]: tuple(r) for r in messages.collect()}
+    assert got == {2: (7, "t", 2, at, "k", "é<stats>"), 0: (7, "t", 0, at, None, None)}
+    sent = to_broker(messages.where("value is not null"), archive).first().asDict()
+    assert sent == {"topic": "t", "partition": 0, "key": None, "value": "é<stats>".encode()}
+
+
+def test_spreading_records_over_partitions_changes_no_count(spark, tmp_path):
+    value = "<matchup>AB</matchup><stats>PA </stats>".encode()  # made up
+    for name, partitions in (("one", 1), ("four", 4)):
+        rows = [(None, value, "t", k % partitions, k // partitions, None) for k in [*range(60), 3, 59]]
+        spark.createDataFrame(rows, BROKER_SCHEMA).repartition(3).write.parquet(str(tmp_path / name))
+        assert consume_topic(spark, Topic(format="records", path=str(tmp_path / name))).first()["pa"] == 60
