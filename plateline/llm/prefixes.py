@@ -3,16 +3,22 @@
 Ids are the ones of a text if each two neighbours can follow each other. So in a
 long segment only the text near a prefix's end is encoded and joined to the ids
 before it, and the work grows with the segment's length, not with its square.
+Plain words need no encoding at all where the tokenizer merges bytes alone.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
+
 import numpy as np
 
-from plateline.llm.tokens import CACHED_SEGMENTS, SegmentTokenizer
+from plateline.llm.merges import WordPrefixes
+from plateline.llm.tokens import CACHED_SEGMENTS, LETTERS, SegmentTokenizer
 
 REACH = 40
 ENCODED_AT_ONCE = 10_000
+_WORD = re.compile(rf"[ \n]?[{LETTERS}]{{1,{REACH}}}")
 
 
 class PrefixCounter:
@@ -20,6 +26,7 @@ class PrefixCounter:
 
     def __init__(self, segments: SegmentTokenizer):
         self.tokenizer = segments.tokenizer
+        self.words = WordPrefixes(segments.tokenizer)
         self.known: dict[str, bytes] = {}
         self.short: dict[str, int] = {}
 
@@ -29,6 +36,10 @@ class PrefixCounter:
             if len(learned) > CACHED_SEGMENTS:
                 learned.clear()
         new = segments.difference(self.known)
+        if self.words.usable:
+            words = [s for s in new if _WORD.fullmatch(s)]
+            self.known.update((s, self._word(s)) for s in words)
+            new.difference_update(words)
         prefixes: set[str] = set()
         for s in new:
             end = len(s) if len(s) <= REACH else 0
@@ -45,6 +56,12 @@ class PrefixCounter:
             self.known[s] = np.array(counts, np.int32).tobytes()
         return self.known
 
+    def _word(self, segment: str) -> bytes:
+        if segment[0] != "\n":
+            return self.words.counts(segment)
+        # A line break is a token of its own.
+        return array("i", [1, *(n + 1 for n in array("i", self.words.counts(segment[1:])))]).tobytes()
+
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch(texts, add_special_tokens=False)
 

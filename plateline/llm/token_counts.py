@@ -22,11 +22,10 @@ ROWS_AT_ONCE = 500
 
 
 def prefix_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, n_bytes, ends, counts)`` for every row of ``documents(doc_id, text)``.
+    """``(doc_id, n_bytes, counts)`` for every row of ``documents(doc_id, text)``.
 
-    ``counts[i]`` is the exact number of tokens of the text's first ``ends[i]``
-    characters, for every prefix; the last entry is the whole text's. Null and empty texts have
-    empty tables. Rows are independent, so repeated or missing ids do no harm.
+    ``counts`` holds the exact number of tokens of the text's first character, its
+    first two, and so on up to the whole text. Null and empty texts have empty tables. Rows are independent, so repeated or missing ids do no harm.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +35,7 @@ def prefix_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                 for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                     yield _tabled(batch.slice(at, ROWS_AT_ONCE), known, counter)
 
-    schema = "doc_id long, ends array<int>, counts array<int>, n_bytes long"
+    schema = "doc_id long, counts array<int>, n_bytes long"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -51,16 +50,13 @@ def _tabled(rows: pa.RecordBatch, known: SegmentTokenizer, counter: PrefixCounte
     before = totals[:-1] - np.repeat(totals[first[:-1]], np.diff(first))
     counts = counts + np.repeat(before.astype(np.int32), sizes)
     offsets = np.concatenate([[0], np.cumsum(sizes)])[first]
-    ends = np.arange(1, len(counts) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
-    offsets = pa.array(offsets, pa.int32())
     return pa.RecordBatch.from_arrays(
         [
             rows["doc_id"],
-            pa.ListArray.from_arrays(offsets, pa.array(ends, pa.int32())),
-            pa.ListArray.from_arrays(offsets, pa.array(counts)),
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(counts)),
             pc.binary_length(rows["text"]).fill_null(0).cast(pa.int64()),
         ],
-        ["doc_id", "ends", "counts", "n_bytes"],
+        ["doc_id", "counts", "n_bytes"],
     )
 
 
@@ -69,11 +65,9 @@ def total_tokens(counts: str = "counts") -> Column:
     return F.coalesce(F.try_element_at(counts, F.lit(-1)), F.lit(0)).cast("long")
 
 
-def characters_within(budget: int, ends: str = "ends", counts: str = "counts") -> Column:
+def characters_within(budget: int, counts: str = "counts") -> Column:
     """Characters of the longest prefix that has at most ``budget`` tokens."""
     # A letter more can make a token less, so the last prefix that fits is sought, not the first that does not.
-    fitting = F.filter(ends, lambda _, k: F.get(counts, k) <= budget)
-    longest = F.when(total_tokens(counts) <= budget, F.try_element_at(ends, F.lit(-1))).otherwise(
-        F.try_element_at(fitting, F.lit(-1))
-    )
+    fitting = F.transform(counts, lambda n, k: F.when(n <= budget, k + 1))
+    longest = F.when(total_tokens(counts) <= budget, F.size(counts)).otherwise(F.array_max(fitting))
     return F.coalesce(longest, F.lit(0)).cast("long")

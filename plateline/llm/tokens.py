@@ -20,12 +20,12 @@ from plateline.llm.words import release_memory
 
 # The characters with Unicode's White_Space property, at which tokenizers split.
 _SPACE = "\t-\r \\x85\\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MARKS = ".,!?:;$%&#*"
 # Plain words and the marks after them are split by every tokenizer, and kept apart here so that
 # fewer distinct segments arise; anything else stays whole up to the next white space.
 _SEGMENT = re.compile(
-    rf"[ \n]?[{_LETTERS}]+(?=[{_MARKS}]*(?:[{_SPACE}]|\Z))|[{_MARKS}]+(?=[{_SPACE}]|\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
+    rf"[ \n]?[{LETTERS}]+(?=[{_MARKS}]*(?:[{_SPACE}]|\Z))|[{_MARKS}]+(?=[{_SPACE}]|\Z)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 )
 CACHED_SEGMENTS = 500_000
 

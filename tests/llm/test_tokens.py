@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from plateline.llm.packing import packed_sequences
 from plateline.llm.patterns import cutting_patterns
+from plateline.llm.prefixes import PrefixCounter
 from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
 from plateline.llm.tokens import SegmentTokenizer
 
@@ -42,11 +43,28 @@ def test_counts_hold_for_every_tabled_prefix(spark, documents, no_documents, voc
     for r in rows:
         text = texts[r["doc_id"]]
         assert (r["n_bytes"], r["n"]) == (len(text.encode()), count(text))
-        assert all(count(text[:end]) == n for end, n in list(zip(r["ends"], r["counts"], strict=True))[::5])
+        assert all(count(text[:end]) == n for end, n in list(enumerate(r["counts"], 1))[::5])
+        assert len(r["counts"]) == len(text)
         assert count(text[: r["fit"]]) <= 25
     assert prefix_tokens(no_documents, vocabulary("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_counts_of_every_prefix_equal_those_of_the_tokenizer(vocabulary, name):
+    counter = PrefixCounter(SegmentTokenizer(vocabulary(name)))
+    plain = Tokenizer.from_file(vocabulary(name))
+    assert counter.words.usable == name.startswith("byte")
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.sampled_from(["", " ", "\n"]), st.text("aaeinst" + "hTé" + "øÿ", min_size=1, max_size=50))
+    def check(space, word):
+        segment = space + word
+        counts = np.frombuffer(counter.learn({segment})[segment], np.int32).tolist()
+        assert counts == [len(plain.encode(segment[:end], add_special_tokens=False).ids) for end in range(1, len(segment) + 1)]
+
+    check()
+
+
 def test_text_without_white_space_is_counted_at_every_prefix(spark, vocabulary):
     plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     # Made-up strings; the last one mixes signs that tokens join and split.
@@ -56,7 +74,7 @@ def test_text_without_white_space_is_counted_at_every_prefix(spark, vocabulary):
     for r in tabled.select("*", characters_within(20).alias("fit")).collect():
         text = texts[r["doc_id"]]
         counts = [len(plain.encode(text[:end], add_special_tokens=False).ids) for end in range(1, len(text) + 1)]
-        assert (r["ends"], r["counts"]) == (list(range(1, len(text) + 1)), counts)
+        assert r["counts"] == counts
         assert r["fit"] == max(end for end, n in enumerate(counts, 1) if n <= 20)
 
 
