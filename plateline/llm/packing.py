@@ -85,7 +85,7 @@ def _pieces(tokenizer_file: str, capacity: int, end_id: int, step: int):
             total = len(ids) // 4
             for start in range(0, total, capacity):
                 length = min(capacity, total - start)
-                kind = -(-length // step)
+                kind = min(-(-length // step), capacity // step)  # a nearly full piece stays alone
                 place = places[kind] = places.get(kind, -1) + 1
                 crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
                 out.append((doc_id, start, length, crc, total, kind, part, place))

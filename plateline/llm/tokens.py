@@ -41,6 +41,8 @@ class SegmentTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[str, bytes] = {}
+        special = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.folds_case = self._ids(["Word"]) == self._ids(["word"])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -52,7 +54,8 @@ class SegmentTokenizer:
             return []
         if self.folds_case and "\u03a3" not in text:  # Python alone lower-cases a sigma by its place
             lower = text.lower()
-            text = lower if len(lower) == len(text) else text
+            # A special string counts only as it is written, so a text that may hold one stays as it is.
+            text = lower if len(lower) == len(text) and not self.special.search(lower) else text
         return _SEGMENT.findall(text)
 
     def split(self, texts: list[str | None]) -> list[list[str]]:

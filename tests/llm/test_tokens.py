@@ -10,13 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from made_up_texts import prose
 from plateline.llm.packing import packed_sequences
 from plateline.llm.patterns import cutting_patterns
 from plateline.llm.prefixes import PrefixCounter
 from plateline.llm.token_counts import characters_within, prefix_tokens, total_tokens
 from plateline.llm.tokens import SegmentTokenizer
 
-PARTS = ["a", "B", "'s", "'", "<|endoftext|>", " ", "\n", "\t", "\x85", "\u3000", "\x1c", "é", "\u0301", "Σ", "İ", "1", ".", "!", "_", "日", "\U0001f600"]
+PARTS = ["a", "B", "'s", "'", "<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "<|endof", "TEXT|>", " ", "\n", "\t", "\x85", "\u3000", "\x1c", "é", "\u0301", "Σ", "İ", "1", ".", "!", "_", "日", "\U0001f600"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -96,6 +97,16 @@ def test_packing_places_every_id_once(spark, documents, no_documents, vocabulary
     assert packed_sequences(spark, no_documents, vocabulary("word_bpe_49k.json")).count() == 0
 
 
+@pytest.mark.parametrize("capacity", [1000, 100, 16])
+def test_any_capacity_holds_full_pieces(spark, vocabulary, capacity):
+    texts = [prose(k, 40 * k) for k in range(1, 30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packed_sequences(spark, table, vocabulary("word_bpe_49k.json"), capacity=capacity)
+    fill = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert all(r["n"] == r["end"] <= capacity for r in fill.collect())
+    assert pieces.agg(F.max("length")).first()[0] == capacity
+
+
 def test_patterns_meet_the_demand_with_little_waste():
     sizes, demand = np.arange(1, 65), np.random.default_rng(1).integers(1, 400, 64) + 500 // np.arange(1, 65)
     demand[32:] //= 4
