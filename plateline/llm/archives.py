@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from plateline.llm.tables import small, stored
 
-RECORDS_PER_FILE = 4_000
+# Pages up to so many bytes, and how many of them share a file, which is read as one value of at most 2 GB.
+FILE_SIZES = [(1 << 17, 4_000), (1 << 24, 32), (1 << 31, 1)]
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -49,11 +50,12 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, min_bytes:
     revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     block = F.when(revisits, "").otherwise(F.concat(F.lit(_HTTP), "html"))
     page = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisits, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), page),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\p{Cntrl}", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
         F.concat(F.lit("X-Payload-Length: "), F.col("bytes").cast("string")),
@@ -63,8 +65,14 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, min_bytes:
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     record = F.concat(F.concat_ws("\r\n", *lines), F.lit(_END), block)
-    resolved = payloads.join(small(originals), "digest", "left").select(record.alias("value"))
-    resolved.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    resolved = payloads.join(small(originals), "digest", "left").select("bytes", record.alias("value"))
+    largest, least = payloads.agg(F.max("bytes"), F.lit(-1)).first()
+    for most, records in FILE_SIZES:
+        some = resolved.where((F.col("bytes") > least) & (F.col("bytes") <= most)).select("value")
+        some.write.mode("append").option("lineSep", _END).option("maxRecordsPerFile", records).text(path)
+        if (largest or 0) <= most:
+            break
+        least = most
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

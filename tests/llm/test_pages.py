@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
 
 import duckdb
 import pytest
@@ -51,6 +53,28 @@ def test_archives_round_trip(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_large_pages_get_files_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plateline.llm.archives.FILE_SIZES", [(100, 50), (1_000, 5), (1 << 31, 1)])
+    sizes = [0, 0, 99, 100, 101, 1_000, 1_001, 70_000] * 3
+    pages = spark.createDataFrame([(k, "u", f"{k:02d}"[:n] + "x" * (n - 2)) for k, n in enumerate(sizes)], "page_id long, url string, html string")
+    write_archives(spark, pages.coalesce(1), str(tmp_path / "out"))
+    found = {r["page_id"]: (r["payload_bytes"], r["record_type"]) for r in read_archives(spark, str(tmp_path / "out")).collect()}
+    assert found == {k: (n, "response") for k, n in enumerate(sizes)}
+    assert max(f.stat().st_size for f in (tmp_path / "out").glob("*.txt")) < 72_000
+
+
+def test_archives_are_dated_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        write_archives(spark, spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(f.read_text() for f in (tmp_path / "out").glob("*.txt"))
+    written = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)", text)[1].strip())
+    assert abs(dt.datetime.now(dt.UTC) - written) < dt.timedelta(minutes=5)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_archives_of_the_tables(spark, data_root, tables):
     folder = str(data_root / tables)
