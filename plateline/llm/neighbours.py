@@ -3,7 +3,8 @@
 A bounded sample of vectors gives a neighbour graph; a balanced cut of the graph
 gives the partitions, and a small classifier learns to route any vector to them.
 Every vector is stored under its most probable partition, and every query visits
-as many partitions as the sample needed for the wanted recall.
+as many partitions as the sample needed for the wanted recall, and more where
+these hold too few vectors.
 """
 
 from __future__ import annotations
@@ -52,9 +53,10 @@ def nearest_neighbours(
     router, probes, parts = _fitted(_matrix(sample["embedding"]), parts, recall)
 
     routed = stored(
-        spark, usable.mapInArrow(_route(router, 1), "vec_id long, embedding array<double>, part int"), "routed"
+        spark, usable.mapInArrow(_route(router), "vec_id long, embedding array<double>, part int"), "routed"
     )
     sizes = {r["part"]: r["count"] for r in routed.groupBy("part").count().collect()}
+    held = np.array([sizes.get(p, 0) for p in range(parts)])
     chunks = F.array(*[F.lit(-(-sizes.get(p, 1) // CHUNK_ROWS)) for p in range(parts)])
     asked = (
         usable.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -66,7 +68,7 @@ def nearest_neighbours(
         "round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))
     )
     queries = (
-        asked.mapInArrow(_route(router, probes), "vec_id long, embedding array<double>, part int")
+        asked.mapInArrow(_route(router, probes, held, count + 1), "vec_id long, embedding array<double>, part int")
         .withColumn("round", F.pmod(F.xxhash64("vec_id"), F.lit(rounds)).cast("int"))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), chunk - 1)))
     )
@@ -104,15 +106,20 @@ def _fitted(sample: np.ndarray, parts: int, recall: float) -> tuple[Router, int,
     return router, probes, parts
 
 
-def _route(router: Router, count: int):
+def _route(router: Router, probes: int = 1, held: np.ndarray | None = None, enough: int = 0):
+    """A row for each of the ``probes`` likeliest parts, and for further ones until all hold ``enough`` vectors."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ranked = router.ranked(_matrix(batch["embedding"]), count)
-                rows = np.repeat(np.arange(batch.num_rows), ranked.shape[1])
-                copied = batch.take(pa.array(rows))
+                ranked = router.ranked(_matrix(batch["embedding"]), probes if held is None else len(held))
+                visited = np.broadcast_to(np.arange(ranked.shape[1]) < probes, ranked.shape)
+                if held is not None:
+                    before = np.cumsum(held[ranked], axis=1) - held[ranked]
+                    visited = visited | (before < enough)
+                copied = batch.take(pa.array(np.nonzero(visited)[0]))
                 yield pa.RecordBatch.from_arrays(
-                    [copied["vec_id"], copied["embedding"], pa.array(ranked.ravel().astype(np.int32))],
+                    [copied["vec_id"], copied["embedding"], pa.array(ranked[visited].astype(np.int32))],
                     ["vec_id", "embedding", "part"],
                 )
 

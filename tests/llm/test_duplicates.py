@@ -9,6 +9,7 @@ import pytest
 from plateline.llm.components import components
 from plateline.llm.near_duplicates import near_duplicates
 from plateline.llm.repeated_passages import without_repeated_passages
+from plateline.llm.tables import small
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -86,6 +87,23 @@ def test_passages_equal_a_plain_scan(spark, documents):
     assert found == brute_passages([(r["doc_id"], r["text"]) for r in documents.collect()])
 
 
+def test_passages_without_a_broadcast(spark, documents, monkeypatch):
+    want = sorted(map(str, without_repeated_passages(spark, documents).collect()))
+    monkeypatch.setattr("plateline.llm.repeated_passages.small", lambda side: side.hint("merge"))
+    assert sorted(map(str, without_repeated_passages(spark, documents).collect())) == want
+
+
+def test_nested_values_count_before_a_broadcast(spark):
+    kind = "id long, spans array<struct<mark: int, data: binary>>, names map<string, array<string>>"
+    rows = [(1, [(1, b"x" * 5000), (2, None)], {"a": ["y" * 2000, None], "b": None}), (2, None, None)]
+    table = spark.createDataFrame(rows, kind)
+
+    def broadcast(side):
+        return "broadcast" in side._jdf.queryExecution().logical().toString().lower()
+
+    assert broadcast(small(table, 8_000)) and not broadcast(small(table, 7_000))
+
+
 def test_empty_tables(spark, no_documents):
     assert near_duplicates(spark, no_documents).count() == 0
     assert without_repeated_passages(spark, no_documents).count() == 0

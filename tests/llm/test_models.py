@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -11,7 +12,7 @@ from plateline.llm.contamination import contaminated
 from plateline.llm.labelled import held_out
 from plateline.llm.neighbours import nearest_neighbours
 from plateline.llm.quality import FactorisationMachine, quality_scores
-from plateline.llm.toxicity import toxicity_scores
+from plateline.llm.toxicity import FtrlProximal, toxicity_scores
 
 
 @pytest.mark.parametrize(
@@ -46,6 +47,50 @@ def test_pair_terms_equal_the_double_sum():
     assert machine.scores(np.array([0, 4]), ids)[0] == pytest.approx(1 / (1 + np.exp(-total)))
 
 
+def test_learner_equals_a_loop_over_coordinates():
+    made, size = np.random.default_rng(2), 30
+    rows = [(np.unique(made.integers(0, size, 6)), int(made.random() < 0.4)) for _ in range(200)]
+    learner = FtrlProximal(size, rate=0.3, smooth=0.7, l1=0.4, l2=0.2, weight_of_one=3.0)
+    z, n = [0.0] * (size + 1), [0.0] * (size + 1)
+
+    def weight(i):
+        l1 = 0.0 if i == size else 0.4
+        if abs(z[i]) <= l1:
+            return 0.0
+        return -(z[i] - math.copysign(l1, z[i])) / ((0.7 + math.sqrt(n[i])) / 0.3 + 0.2)
+
+    for ids, label in rows:
+        learner.learn(ids, label)
+        held = [*ids.tolist(), size]
+        weights = [weight(i) for i in held]
+        slope = (1 / (1 + math.exp(-sum(weights))) - label) * (3.0 if label else 1.0)
+        for i, w in zip(held, weights, strict=True):
+            z[i] += slope - (math.sqrt(n[i] + slope**2) - math.sqrt(n[i])) / 0.3 * w
+            n[i] += slope**2
+    ids, values, constant = learner.model()
+    kept = {i: weight(i) for i in range(size) if weight(i)}
+    assert 0 < len(kept) < size and dict(zip(ids.tolist(), values, strict=True)) == pytest.approx(kept)
+    assert constant == pytest.approx(weight(size))
+
+
+def test_tiny_parts_still_give_every_query_its_neighbours(spark, monkeypatch):
+    made = np.random.default_rng(6)
+    rows = [(k, made.normal(size=4).tolist()) for k in range(1, 1001)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    class Uneven:
+        """Sends nearly all vectors to part 0, but queries to the small parts first."""
+
+        def ranked(self, vectors, count):
+            if count == 1:
+                return np.where(vectors[:, :1] > 2.0, 1 + (vectors[:, 1:2] > 0), 0)
+            return np.tile(np.array([2, 1, 0]), (len(vectors), 1))[:, :count]
+
+    monkeypatch.setattr("plateline.llm.neighbours._fitted", lambda *_: (Uneven(), 1, 3))
+    found = nearest_neighbours(spark, table, count=40).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {100 * k: 40 for k in range(1, 11)}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark, data_root):
     table = spark.read.parquet(str(data_root / "sf0.1" / "embeddings.parquet"))
     rows = table.collect()
