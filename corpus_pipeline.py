@@ -21,10 +21,23 @@ from plateline.llm.tables import small, stored
 from plateline.llm.toxicity import toxicity_scores
 
 
+def set_aside(docs: DataFrame, *added: str) -> DataFrame:
+    """``docs`` with its own columns of the ``added`` names renamed, so that an operator can add such columns."""
+    return docs.withColumnsRenamed({name: f"own_{name}" for name in added})
+
+
+def as_before(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """``rows`` without the ``added`` columns, and with the columns of ``docs`` under their own names."""
+    return rows.drop(*added).withColumnsRenamed({f"own_{name}": name for name in added}).select(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; null and empty texts stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity_scores(docs, docs, labels).where(F.col("score") < TOXIC_FROM).select(docs.columns)
+    own = set_aside(docs, "score")
+    scored = toxicity_scores(own, own, labels)
+    blank = F.coalesce(F.col("text"), F.lit("")) == ""
+    return as_before(scored.where((F.col("score") < TOXIC_FROM) | blank), docs, "score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,25 +60,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that stand earlier in the corpus; a text may end up empty."""
-    cleaned = without_repeated_passages(spark, docs)
+    """Documents without the passages that stand earlier in the corpus; a text may end up empty.
+
+    Texts that lose nothing, null ones too, stay exactly as they are. A column
+    ``n_chars`` follows the new text.
+    """
+    added = ("n_words", "n_removed", "kept_text")
+    cleaned = without_repeated_passages(spark, set_aside(docs, *added))
     cut = F.col("n_removed") > 0
-    return (
-        cleaned.withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
-        .withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-        .select(docs.columns)
-    )
+    left = cleaned.withColumn("text", F.when(cut, F.col("kept_text")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return as_before(left, docs, *added)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; those without id stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     leaks = stored(spark, contaminated(spark, docs, benchmark).select("doc_id"), "leaks")
     return docs.join(small(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all document pieces in sequences of 2048 tokens."""
+    """Places of all document pieces in sequences of 2048 tokens; null and empty texts are one token."""
     return packed_sequences(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
