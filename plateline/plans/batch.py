@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr, matchup_key
-from plateline.operators import audits, batch, ratings, recovery, report, scouting, streaks
+from plateline.operators import audits, batch, innings, ratings, recovery, report, scouting, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
 from plateline.workspace import run_folder, written
@@ -198,3 +198,8 @@ def recover_matchup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = written(spark, recovery.recover_matchup_names(spark, stats, _players(spark, tables_dir)), "recovered-names")
     store.write_season_stats(recovery.with_recovered_names(stats, found), run_folder(spark, "season-stats-named"))
     return found
+
+
+def run_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs to expect in the rest of a half-inning, by outs and bases taken."""
+    return innings.run_values(_plays(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateline.operators import audits, messages, report
+from plateline.operators import audits, history, messages, report
 from plateline.schema import COUNTERS, LIVE_SEASON, RECORD_KEY, STATS_COLUMNS
 from plateline.sources import files, store
 from plateline.workspace import run_folder
@@ -98,3 +98,9 @@ def legacy_triple_differences(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_messages(spark: SparkSession, tables_dir: str, min_seconds: float = 60.0) -> DataFrame:
     """Topic records that arrived more than a minute behind records with lower offsets."""
     return messages.late_messages(_messages(spark, tables_dir), min_seconds)
+
+
+def reports_as_asked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each report request would have shown when it was made."""
+    requests = files.read_table(spark, tables_dir, "stat_requests")
+    return history.reports_as_asked(requests, _stats(spark, tables_dir), _messages(spark, tables_dir))

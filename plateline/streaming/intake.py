@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plateline.operators.batch import classify_outcomes, plate_appearances, sum_named_outcomes, with_both_names
-from plateline.schema import COUNTERS, PLAY_FIELDS
+from plateline.operators.innings import play_digest
+from plateline.schema import COUNTERS
 from plateline.sources.store import write_season_stats
 from plateline.workspace import read_if_any
 
@@ -34,9 +35,7 @@ def season_played() -> Column:
 def countable_plays(plays: DataFrame) -> DataFrame:
     """Plate appearances with the season they were played in and ``play``, a digest that copies share."""
     played = plate_appearances(plays).withColumn("season", season_played())
-    # Fields that are null are left out of the text, so null and '' stay apart.
-    whole = F.to_json(F.struct("season", *PLAY_FIELDS))
-    return played.select("season", "batter", "pitcher", "event_type", "ab_flag", F.unhex(F.md5(whole)).alias("play"))
+    return played.select("season", "batter", "pitcher", "event_type", "ab_flag", play_digest("season").alias("play"))
 
 
 def start_intake(plays: DataFrame, increments: str, checkpoint: str) -> StreamingQuery:
