@@ -26,6 +26,11 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
+def plain_name(name: Column | str) -> Column:
+    """A name without slips of case and spacing: lower case, single spaces, none at the ends."""
+    return F.lower(F.trim(F.regexp_replace(_col(name), " +", " ")))
+
+
 def matchup_key(batter: Column | str, pitcher: Column | str) -> Column:
     """The stored key of a pairing: the two names joined with nothing between them."""
     return F.concat(_col(batter), _col(pitcher))

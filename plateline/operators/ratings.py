@@ -32,6 +32,11 @@ def rated_pairs(stats: DataFrame) -> DataFrame:
     return pairs.where("ab > 0 and hits between 0 and ab")
 
 
+def by_role(role: str) -> Column:
+    """A player as role and name in one text: a name seen in both roles is two players."""
+    return F.concat(F.lit(f"{role} "), F.col(role))
+
+
 def opponent_adjusted_ratings(spark: SparkSession, stats: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """``(role, name, ab, avg, adjusted_avg)`` for every batter and pitcher of ``stats``.
 
@@ -44,9 +49,8 @@ def opponent_adjusted_ratings(spark: SparkSession, stats: DataFrame, tolerance:
     The penalty also bounds the error: no rating is further from the solution
     than the length of the gradient, at which the search stops below ``tolerance``.
     """
-    # Players are told apart by role and name in one text, so that both joins share one table.
-    roles = {role: F.concat(F.lit(f"{role} "), F.col(role)) for role in ROLES}
-    pairs = written(spark, rated_pairs(stats).withColumns(roles), "rated-pairs")
+    # Both roles are one column, so that both joins share one table.
+    pairs = written(spark, rated_pairs(stats).withColumns({role: by_role(role) for role in ROLES}), "rated-pairs")
     at_bats, hit_count = pairs.agg(F.sum("ab"), F.sum("hits")).first()
     lines = pairs.select(_both(F.col("ab"), F.col("hits"))).groupBy("player").agg(F.sum("ab").alias("ab"), F.sum("hits").alias("hits"))
     average = hit_count / at_bats if at_bats else 0.0

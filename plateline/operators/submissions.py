@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateline.functions.columns import full_name, is_set, matchup_key
+from plateline.functions.columns import full_name, is_set, matchup_key, plain_name
 from plateline.functions.messages import any_flag, checkbox_flags, encode_message
 from plateline.operators.joins import dimension_join
 from plateline.operators.ordering import with_previous
-from plateline.schema import COUNTERS
+from plateline.schema import COUNTERS, RECORD_KEY
 
 
 def valid_submissions(posts: DataFrame) -> DataFrame:
@@ -95,16 +95,12 @@ def roster_names_for(typed: DataFrame, players: DataFrame) -> DataFrame:
     A name on the roster is itself. Any other fits the roster names that differ
     from it only in case and spacing; ``roster_name`` is null unless one fits.
     """
-
-    def plain(name: str) -> Column:
-        return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
-
     roster = players.select(full_name("first_name", "last_name").alias("name")).dropna().distinct()
-    alike = roster.groupBy(plain("name").alias("plain")).agg(F.count("*").alias("n"), F.min("name").alias("only"))
+    alike = roster.groupBy(plain_name("name").alias("plain")).agg(F.count("*").alias("n"), F.min("name").alias("only"))
     found = (
         typed.select("typed").distinct()
         .join(roster, F.col("typed") == F.col("name"), "left")
-        .withColumn("plain", plain("typed"))
+        .withColumn("plain", plain_name("typed"))
         .join(alike, "plain", "left")
     )
     fits = F.when(F.col("name").isNotNull(), 1).otherwise(F.coalesce("n", F.lit(0)))
@@ -153,3 +149,24 @@ def credited_counters(named: DataFrame, season: int) -> DataFrame:
             matchup_key("batter_name", "pitcher_name").alias("matchup"), "posts", "corrected_posts", *COUNTERS,
         )
     )
+
+
+def lost_messages(posts: DataFrame, records: DataFrame) -> DataFrame:
+    """``(value, posts, records, missing)`` for each message text with fewer topic records than accepted posts.
+
+    Equal texts can't be told apart, so they are counted. Records go by digest:
+    their texts stay where they are, and a text repeated without end is summed
+    in every task first. Redelivered copies of a record count once.
+    """
+    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    wanted = encode_submissions(posts).groupBy("value").agg(F.count("*").alias("posts")).select("*", digest)
+    arrived = records.select(*RECORD_KEY, digest).dropDuplicates(RECORD_KEY).groupBy("digest").agg(F.count("*").alias("records"))
+    counted = wanted.join(arrived, "digest", "left").fillna(0, ["records"])
+    return counted.where("posts > records").select("value", "posts", "records", (F.col("posts") - F.col("records")).alias("missing"))
+
+
+def repeated(lost: DataFrame, at_once: int = 10_000) -> DataFrame:
+    """A row with ``value`` for each missing message; a long run of equal ones is spread over the tasks."""
+    blocks = lost.select("value", "missing", F.explode(F.sequence(F.lit(0), F.col("missing") - 1, F.lit(at_once))).alias("start"))
+    size = F.least(F.lit(at_once), F.col("missing") - F.col("start"))
+    return blocks.repartition("value", "start").select("value", F.explode(F.sequence(F.lit(1), size))).select("value")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name as full_name_expr, matchup_key
-from plateline.operators import audits, batch, innings, ratings, recovery, report, scouting, streaks
+from plateline.operators import audits, batch, form, groups, innings, ratings, recovery, report, scouting, streaks
 from plateline.schema import LIVE_SEASON, REPORT_SEASONS
 from plateline.sources import files, store
 from plateline.workspace import run_folder, written
@@ -203,3 +203,23 @@ def recover_matchup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The runs to expect in the rest of a half-inning, by outs and bases taken."""
     return innings.run_values(_plays(spark, tables_dir))
+
+
+def matchup_runs_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that each batter gained or cost the team against each pitcher."""
+    return innings.matchup_runs_added(spark, _plays(spark, tables_dir), _players(spark, tables_dir))
+
+
+def win_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home team's chance to win from each situation that occurred."""
+    return innings.win_chances(spark, _plays(spark, tables_dir))
+
+
+def form_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game after which each batter's hitting changed most."""
+    return form.form_changes(spark, _plays(spark, tables_dir), _players(spark, tables_dir))
+
+
+def rating_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which players can be compared, through opponents they share directly or over others."""
+    return groups.rating_groups(spark, _stats(spark, tables_dir))

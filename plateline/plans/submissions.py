@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateline.operators import submissions
+from plateline.operators import spelling, submissions
 from plateline.plans.live import consume_topic
 from plateline.schema import COUNTERS, LIVE_SEASON
 from plateline.sources import files
-from plateline.sources.topic import Topic, publish_messages as append_to_topic
+from plateline.sources.topic import Topic, publish_messages as append_to_topic, read_topic
 from plateline.workspace import run_folder, written
 
 
@@ -91,3 +91,24 @@ def credit_submissions(spark: SparkSession, tables_dir: str, aside_path: str | N
     named = submissions.with_roster_names(posts, names)
     submissions.names_at_fault(named).write.parquet(aside_path or run_folder(spark, "posts-set-aside"))
     return submissions.credited_counters(named, LIVE_SEASON)
+
+
+def republish_lost_submissions(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Publish the messages of accepted posts that the topic lacks, and list them.
+
+    Without a ``topic``, a copy of the logged records is completed instead.
+    """
+    if topic is None:
+        topic = Topic(path=run_folder(spark, "topic"))
+        files.read_table(spark, tables_dir, "matchup_messages").write.parquet(topic.path)
+    lost = submissions.lost_messages(_posts(spark, tables_dir), read_topic(spark, topic))
+    lost = written(spark, lost, "lost-messages")
+    append_to_topic(spark, submissions.repeated(lost), topic)
+    return lost
+
+
+def misspelt_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster names that each name typed into a post or a request may mean, up to two letters off."""
+    requests, players = (files.read_table(spark, tables_dir, t) for t in ("stat_requests", "players"))
+    names = [t.selectExpr("explode(array(batter, pitcher)) AS typed_name") for t in (_posts(spark, tables_dir), requests)]
+    return spelling.misspelt_names(spark, names[0].unionByName(names[1]), players)

@@ -1,17 +1,24 @@
-"""A half-inning worked by hand. The game is invented."""
+"""Half-innings and games worked by hand. They are invented."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from plateline.operators.history import reports_as_asked
-from plateline.operators.innings import run_values
+from plateline.operators.innings import matchup_runs_added, run_values, win_chances
 from plateline.plans.messages import merged_report
 from plateline.schema import PLAY_FIELDS
 from plateline.sources import files
 
 
-def test_a_half_inning_by_hand(spark):
+def plays_of(spark, plays, seasons=None):
+    """Plays given as dicts of fields, each once for season 2015 or for the seasons listed under its index."""
+    schema = ", ".join(f"{f} string" for f in PLAY_FIELDS) + ", season int"
+    copies = [(play, season) for i, play in enumerate(plays) for season in (seasons or {}).get(i, [2015])]
+    return spark.createDataFrame([(*[play.get(f) for f in PLAY_FIELDS], season) for play, season in copies], schema)
+
+
+def half_inning():
     # A single, a stolen base, a two-run homer, and three outs; the last play before them has an odd number of outs.
     plays = [
         ("1", "0", None, None, {"batter_dest": "1"}),
@@ -23,13 +30,15 @@ def test_a_half_inning_by_hand(spark):
         ("10", "2", None, None, {}),
         ("x", "0", None, None, {"batter_dest": "4"}),
     ]
-    rows = []
-    for number, outs, first, second, dest in plays:
-        play = {"game_id": "g", "inning": "1", "batting_team": "0", "event_num": number, "outs": outs, "first_runner": first, "second_runner": second, **dest}
-        rows.append((*[play.get(f) for f in PLAY_FIELDS], 2015))
-    schema = ", ".join(f"{f} string" for f in PLAY_FIELDS) + ", season int"
-    rows += [(*rows[0][:-1], 2014), rows[2]]  # copies, one of them misfiled
-    found = {tuple(r)[:4]: tuple(r)[4:] for r in run_values(spark.createDataFrame(rows, schema)).collect()}
+    place = {"game_id": "g", "inning": "1", "batting_team": "0"}
+    return [{**place, "event_num": n, "outs": outs, "first_runner": first, "second_runner": second, **dest} for n, outs, first, second, dest in plays]
+
+
+COPIES = {0: [2015, 2014], 2: [2015, 2015]}  # copies, one of them misfiled
+
+
+def test_a_half_inning_by_hand(spark):
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in run_values(plays_of(spark, half_inning(), COPIES)).collect()}
     assert found == {
         (0, False, False, False): (2, 1.5, 0.5),  # three runs after the single, none after the first out
         (0, True, False, False): (1, 3.0, 1.0),
@@ -39,6 +48,57 @@ def test_a_half_inning_by_hand(spark):
     }
 
 
+def test_runs_added_by_hand(spark):
+    # The stolen base ends no plate appearance. The pitcher is on two roster lines, one of them without a first name.
+    plays = [{**p, "batter": "b", "pitcher": "p", "batter_event_flag": "F" if p["event_num"] == "2" else "T"} for p in half_inning()]
+    plays[4]["batter"] = "nobody"
+    roster = [("Bat", "Ann", "b"), ("Pit", "Bo", "p"), ("Pit", None, "p")]
+    players = spark.createDataFrame(roster, "last_name string, first_name string, player_id string")
+    # Worth: 1.5 at the start, 3 with a runner on either base, 1 with odd outs, 0 from one out on.
+    single, homer, odd = 0 + 3 - 1.5, 2 + 1 - 3, 1 + 1.5 - 1
+    found = matchup_runs_added(spark, plays_of(spark, plays, COPIES), players)
+    assert [tuple(r) for r in found.collect()] == [("Ann Bat", "Bo Pit", 5, single + homer + odd)]
+    assert matchup_runs_added(spark, plays_of(spark, plays).limit(0), players).count() == 0
+
+
+def chances(spark, plays):
+    rows = win_chances(spark, plays_of(spark, plays)).collect()
+    assert len({tuple(r)[:7] for r in rows}) == len(rows)
+    return {(r["inning"], r["batting_team"], r["lead"], r["outs"]): r["home_win_chance"] for r in rows}
+
+
+def test_chances_to_win_by_hand(spark):
+    # Half of all half-innings bring one run, the others none; nothing happens once there are two outs.
+    def play(game, inning, team, visitors, home, outs="0", run=False, number="1"):
+        fields = dict(game_id=game, inning=inning, batting_team=team, vis_score=visitors, home_score=home, outs=outs)
+        return {**fields, "event_num": number, "batter_dest": "4" if run else "0"}
+
+    plays = [
+        play("a", "9", "1", "1", "0", run=True),
+        play("b", "9", "1", "0", "0"),
+        play("c", "9", "0", "0", "0", run=True),
+        play("d", "12", "0", "0", "1"),
+        play("e", "09", "1", "2", "0", run=True),
+        play("f", "8", "1", "0", "1"),
+        play("g", "10", "1", "3", "3", outs="2", number="2"),
+        play("h", "10", "0", "3", "4", outs="2", number="2"),
+        play("i", "x", "0", "0", "0", run=True),
+        play("j", "9", "2", "0", "0", run=True),
+    ]
+    assert chances(spark, plays) == {
+        (9, "1", -1, 0): 0.25,  # half the time a tie, which is even
+        (9, "1", 0, 0): 0.75,
+        (9, "0", 0, 0): 0.5,
+        (12, "0", 1, 0): 0.875,  # a tie if only the visitors score
+        (9, "1", -2, 0): 0.0,
+        (8, "1", 1, 0): 0.9375,  # one ahead or two, then the ninth inning
+        (10, "1", 0, 2): 0.5,
+        (10, "0", 1, 2): 1.0,
+    }
+    assert chances(spark, plays[1:2]) == {(9, "1", 0, 0): 0.0}  # no inning ever brings a run
+    assert chances(spark, plays[-2:]) == {}
+
+
 def test_requests_after_the_last_message_show_all_live_counts(spark, data_root):
     tables = str(data_root / "sf0.001")
     requests, stats, messages = (files.read_table(spark, tables, t) for t in ("stat_requests", "season_stats", "matchup_messages"))
