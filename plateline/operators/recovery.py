@@ -15,17 +15,9 @@ from plateline.operators.joins import bounded
 from plateline.workspace import written
 
 
-def recover_matchup_names(spark: SparkSession, stats: DataFrame, players: DataFrame) -> DataFrame:
-    """``(matchup, candidates, batter_name, pitcher_name)`` for each key that a row without names has.
-
-    ``candidates`` counts the pairs of roster names that make up the key; the
-    names are given only if there is exactly one.
-    """
-    names = players.select(full_name("first_name", "last_name").alias("name")).where("name is not null").distinct()
-    names = written(spark, names, "roster-names")
+def readings(keys: DataFrame, names: DataFrame) -> DataFrame:
+    """``(matchup, batter_name, pitcher_name)`` for each way to cut a key of ``keys`` into two of ``names``."""
     longest = names.agg(F.max(F.length("name"))).first()[0] or 0
-    keys = stats.where("batter_name is null or pitcher_name is null").select("matchup").distinct()
-    keys = written(spark, keys, "nameless-keys")
     # No part may be longer than the longest name, so a very long key has few cuts or none.
     size = F.length("matchup")
     first, last = F.greatest(F.lit(1), size - longest), F.least(F.lit(longest), size - 1)
@@ -37,7 +29,20 @@ def recover_matchup_names(spark: SparkSession, stats: DataFrame, players: DataFr
     )
     for role in ("batter_name", "pitcher_name"):
         halves = halves.join(bounded(names.select(F.col("name").alias(role))), role)
-    found = halves.groupBy("matchup").agg(
+    return halves
+
+
+def recover_matchup_names(spark: SparkSession, stats: DataFrame, players: DataFrame) -> DataFrame:
+    """``(matchup, candidates, batter_name, pitcher_name)`` for each key that a row without names has.
+
+    ``candidates`` counts the pairs of roster names that make up the key; the
+    names are given only if there is exactly one.
+    """
+    names = players.select(full_name("first_name", "last_name").alias("name")).where("name is not null").distinct()
+    names = written(spark, names, "roster-names")
+    keys = stats.where("batter_name is null or pitcher_name is null").select("matchup").distinct()
+    keys = written(spark, keys, "nameless-keys")
+    found = readings(keys, names).groupBy("matchup").agg(
         F.count("*").alias("candidates"), F.min(F.struct("batter_name", "pitcher_name")).alias("pair")
     )
     single = F.when(F.col("candidates") == 1, F.col("pair"))

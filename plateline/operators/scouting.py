@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from plateline.functions.columns import batting_average, hits, matchup_key, zero
 from plateline.operators.batch import outcome_indicators, plate_appearances, player_dimension
-from plateline.operators.joins import bounded, dimension_join
+from plateline.operators.joins import bounded, dimension_join, fits_broadcast
+from plateline.operators.recovery import readings
 
 LINE = ["pa", "ab", "k", "bb", "hbp", "h1b", "h2b", "h3b", "hr"]
 
@@ -57,16 +58,34 @@ def requested_pairs(requests: DataFrame) -> DataFrame:
     return requests.select("batter", "pitcher").dropna().distinct()
 
 
+def _between(plays: DataFrame, wanted: DataFrame, players: DataFrame) -> DataFrame:
+    """``plays`` without those of ids whose names make up no ``matchup`` of ``wanted``.
+
+    Too many pairs of ids for a broadcast would save little; then all plays stay.
+    """
+    batters, pitchers = (player_dimension(players, role).dropna().distinct() for role in ("batter", "pitcher"))
+    names = batters.select(F.col("batter_name").alias("name")).distinct()
+    ids = (
+        readings(wanted.select("matchup").distinct(), names)
+        .join(batters, "batter_name")
+        .join(pitchers, "pitcher_name")
+        .select("batter", "pitcher")
+        .distinct()
+    )
+    return plays.join(F.broadcast(ids), ["batter", "pitcher"], "left_semi") if fits_broadcast(ids) else plays
+
+
 def matchup_game_log(requests: DataFrame, plays: DataFrame, players: DataFrame) -> DataFrame:
     """A line for each game that a requested pair met in, with the batting average up to and including it.
 
     Games go by season, then by the date and number in the game id. Plays
     without a game id are one game, the first of their season.
     """
-    by_ids = plate_appearances(plays).groupBy("season", "game_id", "batter", "pitcher").agg(*_line())
+    wanted = requested_pairs(requests).withColumn("matchup", matchup_key("batter", "pitcher"))
+    met = _between(plate_appearances(plays), wanted, players)
+    by_ids = met.groupBy("season", "game_id", "batter", "pitcher").agg(*_line())
     named = dimension_join(by_ids, player_dimension(players, "batter"), "batter")
     named = dimension_join(named, player_dimension(players, "pitcher"), "pitcher")
-    wanted = requested_pairs(requests).withColumn("matchup", matchup_key("batter", "pitcher"))
     games = (
         named.select("season", "game_id", matchup_key("batter_name", "pitcher_name").alias("matchup"), *LINE)
         .join(bounded(wanted), "matchup")
