@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm import sketches
-from plateline.llm.components import components
 from plateline.llm.tables import small, stored
 from plateline.llm.words import Words, mix, text_pieces
+from plateline.operators.components import components
 
+LEAST_THRESHOLD = 0.8
 BLOCK = 256
 GROUP_ROWS = 2_000
 
@@ -42,8 +43,12 @@ def near_duplicates(
     Null, empty and blank texts have no shingles and are linked with nothing;
     a text shorter than a shingle is one shingle. A row without id takes the
     group of an equal text that has one, and is kept if there is none. Rows
-    that repeat an id are judged each by its own text. Other columns are ignored.
+    that repeat an id are one document in the links, so their groups are one.
+    Other columns are ignored. The sketches' bands find pairs from
+    ``LEAST_THRESHOLD`` on; a lower threshold is refused, since links would be lost.
     """
+    if threshold < LEAST_THRESHOLD:
+        raise ValueError(f"the threshold must be at least {LEAST_THRESHOLD}")
     documents = documents.select("doc_id", "text")
     sketched = stored(spark, documents.mapInArrow(_sketch(shingle), _SKETCHED), "sketches")
     classes = stored(

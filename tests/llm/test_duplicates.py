@@ -1,12 +1,10 @@
 from __future__ import annotations
 
 import hashlib
-import random
 import re
 
 import pytest
 
-from plateline.llm.components import components
 from plateline.llm.near_duplicates import near_duplicates
 from plateline.llm.repeated_passages import without_repeated_passages
 from plateline.llm.tables import small
@@ -56,12 +54,6 @@ def test_groups_of_the_tables_equal_all_pairs(spark, data_root, tables):
     assert found == brute_groups(rows)
 
 
-def test_chain_is_one_component(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
-    found = {(r["node"], r["component"]) for r in components(spark, links).collect()}
-    assert found == {(k, 0) for k in range(41)} | {(100, 100), (101, 100)}
-
-
 def brute_passages(rows, size=20):
     seen, found = set(), []
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
@@ -109,23 +101,6 @@ def test_empty_tables(spark, no_documents):
     assert without_repeated_passages(spark, no_documents).count() == 0
 
 
-def test_components_equal_union_find_on_random_links(spark):
-    made = random.Random(5)
-    links = [(made.randrange(300), made.randrange(300)) for _ in range(220)] + [(500, k) for k in range(400, 440)]
-    root = {n: n for pair in links for n in pair}
-
-    def find(n):
-        while root[n] != n:
-            n = root[n]
-        return n
-
-    for a, b in links:
-        low, high = sorted((find(a), find(b)))
-        root[high] = low
-    found = components(spark, spark.createDataFrame(links + links[:9], "a long, b long")).collect()
-    linked = {n for a, b in links if a != b for n in (a, b)}
-    assert sorted((r["node"], r["component"]) for r in found) == sorted((n, find(n)) for n in linked)
-
-
-def test_no_links_make_no_components(spark):
-    assert components(spark, spark.createDataFrame([(3, 3)], "a long, b long")).isEmpty()
+def test_thresholds_that_the_sketches_cannot_serve_are_refused(spark, documents):
+    with pytest.raises(ValueError, match="at least 0.8"):
+        near_duplicates(spark, documents, threshold=0.5)
