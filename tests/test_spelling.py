@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name, plain_name
+from plateline.operators import spelling
 from plateline.operators.spelling import SHORT, misspelt_names
 from plateline.plans import submissions
 from plateline.sources import files
@@ -49,6 +50,15 @@ def test_names_of_every_length_with_slips_anywhere(spark):
     assert found(misspelt_names(spark, names.limit(0), players)) == set()
 
 
+def test_keys_of_names_are_never_broadcast(spark):
+    # A few bytes of names have hundreds of keys each, which no planner's estimate shows.
+    names = spark.createDataFrame([(k, f"ann li {k}", k % 2 == 0, True) for k in range(20)], "id long, plain string, typed boolean, listed boolean")
+    near = spelling._candidates(names)
+    assert {(0, 1), (2, 0), (0, 19)} <= {tuple(r) for r in near.collect()}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_names_in_posts_and_requests(spark, data_root, tables):
     tables_dir = str(data_root / tables)
