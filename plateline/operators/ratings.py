@@ -4,7 +4,8 @@ The chance of a hit depends on a batter's and a pitcher's rating, so all ratings
 hang together. They are found by Newton's method; its linear systems are solved
 by conjugate gradients, which need nothing but sums over each player's pairs.
 Every step is therefore one join of the pairs with the players and one
-aggregation, and only a handful of totals reaches the driver.
+aggregation, and only a handful of totals reaches the driver. Players are
+numbered first, as the pairs are shuffled in every step.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import hits, zero
-from plateline.operators.joins import fits_broadcast
 from plateline.workspace import written
 
 ROLES = ("batter", "pitcher")
@@ -56,8 +56,9 @@ def opponent_adjusted_ratings(spark: SparkSession, stats: DataFrame, tolerance:
     average = hit_count / at_bats if at_bats else 0.0
     if 0 < average < 1:
         base = math.log(average / (1 - average))
-        lines = written(spark, lines, "rated-players")
-        lines = lines.join(_fitted(spark, pairs, lines, base, tolerance), "player")
+        lines = written(spark, lines.withColumn("id", F.monotonically_increasing_id()), "rated-players")
+        fitted = _fitted(spark, _numbered(spark, pairs, lines), lines.select(F.col("id").alias("player")), base, tolerance)
+        lines = lines.join(fitted.withColumnRenamed("player", "id"), "id")
         adjusted = _chance(F.lit(base) + F.col("rating"))
     else:  # every at-bat was a hit, or none was
         adjusted = F.lit(float(average))
@@ -80,16 +81,29 @@ def _both(*values: Column) -> Column:
     return F.inline(F.array(*[F.struct(F.col(role).alias("player"), *values) for role in ROLES]))
 
 
-def _fitted(spark: SparkSession, pairs: DataFrame, lines: DataFrame, base: float, tolerance: float) -> DataFrame:
-    """``(player, rating)`` for every player of ``lines``."""
-    mark = F.broadcast if fits_broadcast(lines) else lambda side: side
+def _numbered(spark: SparkSession, pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``pairs`` with the players' ids from ``lines`` in place of their names."""
+    for role in ROLES:
+        ids = lines.select(F.col("player").alias(role), F.col("id").alias(f"{role}_id"))
+        pairs = pairs.join(ids, role).drop(role).withColumnRenamed(f"{role}_id", role)
+    return written(spark, pairs, "numbered-pairs")
+
+
+def _with_ratings(pairs: DataFrame, players: DataFrame) -> DataFrame:
+    """``pairs`` with both players' ``rating`` and ``way`` added up."""
+    # Every step has new ratings, so broadcasts would take all players through the driver dozens of times.
+    side = players.select("player", "rating", "way").hint("merge")
+    b, p = side.alias("b"), side.alias("p")
+    met = pairs.join(b, F.col("batter") == F.col("b.player")).join(p, F.col("pitcher") == F.col("p.player"))
+    return met.select(*pairs.columns, *[(F.col(f"b.{c}") + F.col(f"p.{c}")).alias(c) for c in ("rating", "way")])
+
+
+def _fitted(spark: SparkSession, pairs: DataFrame, players: DataFrame, base: float, tolerance: float) -> DataFrame:
+    """``(player, rating)`` for every one of ``players``."""
 
     def summed(players: DataFrame, *sums: Column) -> DataFrame:
         """``players`` with sums over their pairs; these see both players' ``rating`` and ``way`` added up."""
-        side = mark(players.select("player", "rating", "way"))
-        b, p = side.alias("b"), side.alias("p")
-        met = pairs.join(b, F.col("batter") == F.col("b.player")).join(p, F.col("pitcher") == F.col("p.player"))
-        met = met.select(*pairs.columns, *[(F.col(f"b.{c}") + F.col(f"p.{c}")).alias(c) for c in ("rating", "way")])
+        met = _with_ratings(pairs, players)
         added = met.withColumn("chance", _chance(F.lit(base) + F.col("rating"))).select(_both(*sums))
         # A player's own row joins in as one more summand, which saves a join.
         rows = players.unionByName(added, allowMissingColumns=True)
@@ -103,7 +117,7 @@ def _fitted(spark: SparkSession, pairs: DataFrame, lines: DataFrame, base: float
 
     weight = F.col("ab") * F.col("chance") * (1 - F.col("chance"))
     excess = F.col("hits") - F.col("ab") * F.col("chance")
-    players = lines.select("player", F.lit(0.0).alias("rating"))
+    players = players.withColumn("rating", F.lit(0.0))
     while True:
         sloped = summed(players.withColumn("way", F.lit(0.0)), excess.alias("excess"), weight.alias("weight"))
         left, scale = F.col("excess") - F.col("rating"), F.col("weight") + 1

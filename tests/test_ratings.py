@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from plateline.operators import ratings
 from plateline.operators.ratings import opponent_adjusted_ratings
 from plateline.plans import batch
 from plateline.schema import COUNTERS, STATS_SCHEMA
@@ -63,3 +64,11 @@ def test_nothing_to_learn(spark):
     all_hits = opponent_adjusted_ratings(spark, stored(spark, [("Ada", "Di", 3, 3), ("Bo", "Di", 2, 5), ("Cy", "Di", 0, 0)]))
     assert sorted(map(tuple, all_hits.collect())) == [("batter", "Ada", 3, 1.0, 1.0), ("pitcher", "Di", 3, 1.0, 1.0)]
     assert opponent_adjusted_ratings(spark, stored(spark, [(None, "Di", 3, 1)])).count() == 0
+
+
+def test_ratings_are_never_broadcast(spark):
+    pairs = spark.createDataFrame([(1, 2, 5, 3), (1, 3, 4, 0)], "batter long, pitcher long, ab long, hits long")
+    players = spark.createDataFrame([(1, 0.5, 1.0), (2, 0.25, 0.0), (3, 0.0, 2.0)], "player long, rating double, way double")
+    met = ratings._with_ratings(pairs, players)
+    assert sorted(map(tuple, met.collect())) == [(1, 2, 5, 3, 0.75, 1.0), (1, 3, 4, 0, 0.5, 3.0)]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
