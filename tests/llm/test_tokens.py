@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from made_up_texts import prose
 from plateline.llm.packing import packed_sequences
@@ -32,6 +32,21 @@ def test_segments_give_the_ids_of_the_whole_text(vocabulary, name):
     check()
 
 
+@pytest.mark.parametrize("normalizer", [None, normalizers.StripAccents(), normalizers.Replace("an", "o"), normalizers.Prepend("x")])
+def test_words_skip_only_a_normalizer_that_keeps_them(vocabulary, tmp_path, normalizer):
+    plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    if normalizer:
+        plain.normalizer = normalizers.Sequence([normalizers.NFD(), normalizer])
+    plain.save(str(tmp_path / "other.json"))
+    known = SegmentTokenizer(str(tmp_path / "other.json"))
+    assert known.keeps_words == (normalizer is None)
+    words = ["and", " and", "\nand", "año", " ÿß", "AND", "e\u0301", " an5"]
+    known._learn(words)
+    assert [np.frombuffer(known.known[w], "<u4").tolist() for w in words] == [
+        plain.encode(w, add_special_tokens=False).ids for w in words
+    ]
+
+
 def test_counts_hold_for_every_tabled_prefix(spark, documents, no_documents, vocabulary):
     plain = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
 
