@@ -7,11 +7,10 @@ key, the way a key-value store reads a row by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.schema import STATS_COLUMNS, STATS_SCHEMA
-from plateline.workspace import run_folder
 
 
 def conform_stats(stats: DataFrame) -> DataFrame:
@@ -29,18 +28,14 @@ def write_season_stats(
     ``stats`` is replaced too, by an empty partition.
     """
     stats = conform_stats(stats)
-    if seasons is not None:
-        # Written once, as the rows are needed both for the seasons they have and for the store.
-        spark, staged = stats.sparkSession, run_folder(stats.sparkSession, "built-stats")
-        stats.write.parquet(staged)
-        stats = spark.read.schema(STATS_SCHEMA).parquet(staged)
-        present = {r["season"] for r in stats.where(F.col("season").isin(seasons)).select("season").distinct().collect()}
-        for season in sorted(set(seasons) - present):
-            stats.limit(0).drop("season").write.mode("overwrite").parquet(f"{path.rstrip('/')}/season={season}")
+    wanted, seen, rows = sorted(set(seasons or [])), Observation(), stats
+    if wanted:
+        # Noted while the rows are written, so that they are neither built twice nor copied for it.
+        rows = stats.observe(seen, *[F.max(F.col("season") == season).alias(str(season)) for season in wanted])
     laid_out = (
-        stats.repartitionByRange(files_per_write, "season", "matchup")
+        rows.repartitionByRange(files_per_write, "season", "matchup")
         if files_per_write
-        else stats.repartitionByRange("season", "matchup")
+        else rows.repartitionByRange("season", "matchup")
     )
     (
         laid_out.sortWithinPartitions("season", "matchup")
@@ -49,6 +44,10 @@ def write_season_stats(
         .partitionBy("season")
         .parquet(path)
     )
+    present = seen.get if wanted else {}
+    for season in wanted:
+        if not present.get(str(season)):
+            stats.limit(0).drop("season").write.mode("overwrite").parquet(f"{path.rstrip('/')}/season={season}")
 
 
 def read_season_stats(

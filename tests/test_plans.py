@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from plateline.plans import batch as batch_jobs
 from plateline.plans import messages as message_jobs
 from plateline.plans import reports as report_jobs
 from plateline.sources import files, store
+from plateline.workspace import checkpoint_root
 
 
 def final_plan(df) -> str:
@@ -130,3 +132,18 @@ def test_stats_drift_shuffles_twice(spark, tables):
 
 def test_upsert_reads_plays_only_to_write_the_rebuilt_rows(spark, tables):
     assert "plays.parquet" not in initial_plan(batch_jobs.upsert_stats(spark, tables))
+
+
+def test_store_write_empties_named_seasons_without_rows_and_copies_nothing(spark, tables, tmp_path):
+    path = str(tmp_path / "store")
+    stats = store.conform_stats(spark.read.parquet(f"{tables}/season_stats.parquet"))
+    store.write_season_stats(stats, path)
+    folders = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folders.glob("*"))
+    store.write_season_stats(stats.where(F.col("season") == 2015), path, seasons=[2014, 2015])
+    after = store.read_season_stats(spark, path)
+    assert after.exceptAll(stats.where(F.col("season") != 2014)).count() == 0
+    assert after.count() == stats.where(F.col("season") != 2014).count()
+    store.write_season_stats(stats.limit(0), path, seasons=[2013, 2015])
+    assert store.read_season_stats(spark, path).count() == 0
+    assert set(folders.glob("*")) == before
