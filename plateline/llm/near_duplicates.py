op5_hyperminhash_groups: send full shingle sets only for likely pairs

Symptom: with five times the documents, the shuffled data grew 6.4 times (192 MB to 1,218 MB, input to the power 1.15).
Evidence: the step that compares the rest of mixed buckets grew from 46 to 461 MB. It sent every member's full shingle set to every pair of blocks, though only 20,445 of 101,719 such rows were near another one by their sketches.
Fix: compare the small sketches first, and send full sets only for members that may be near another one. Each member gets its sketch before it is copied to blocks, and shared bands are looked up for all pairs at once. The same pairs are confirmed as before.
Effect: at 0.6 GB of input CPU 506 -> 453 s, shuffle 0.89 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.15 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3786 -> 2628 s, shuffle 16.74 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 19.80 GB, longest task 36 -> 39 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 2429 -> 914 s, shuffle 2.11 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.99 GB, longest task 86 -> 26 s, peak JVM execution memory of a task 344 -> 310 MB.

@@ -7,7 +7,8 @@
    member is first compared with the bucket's smallest and largest id only,
    which joins most of a large group at a cost linear in its size.
 3. In buckets that still hold several components, members of different
-   components are compared in blocks of bounded size. Nothing is capped.
+   components are compared in blocks of bounded size: first by their registers,
+   then those that may be near another one by their full sets. Nothing is capped.
 
 A pair is compared on its full shingle sets if its estimated similarity is
 within four standard errors of the threshold; only confirmed links count.
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from plateline.llm import sketches
@@ -208,55 +210,64 @@ def _confirmed_in_blocks(
         .select("bucket"),
         "mixed",
     )
+    apart = stored(
+        spark,
+        labelled.join(mixed, "bucket").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).drop("members"),
+        "apart",
+    )
     dealt = (
-        labelled.join(mixed, "bucket")
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+        apart.join(sets.drop("shingles"), "doc_id")
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "bucket", "doc_id", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
-        )
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+        .select("bucket", "doc_id", "component", "own", "i", "j", "registers")
     )
-    dealt = stored(spark, dealt, "dealt")
-    tasks = max(1, dealt.count() // GROUP_ROWS)
     least = _least_estimate(threshold)
 
+    def near(table: pa.Table) -> pa.Table:
+        rows = sorted({row for pair in _near_pairs(table, least) for row in pair})
+        return table.take(pa.array(rows, pa.int64())).drop_columns(["registers", "task"])
+
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("bucket", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        bucket, i, j, own, ids, component = (
-            table[c].to_numpy() for c in ("bucket", "i", "j", "own", "doc_id", "component")
-        )
-        shingles = table["shingles"].to_pylist()
-        marks = np.array([np.frombuffer(m, np.uint16) for m in table["registers"].to_pylist()])
-        new = (bucket[1:] != bucket[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
-        cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
-        found = set()
-        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            diagonal = i[low] == j[low]
-            part, sides = marks[low:high], own[low:high]
-            for at in range(high - low - 1):
-                rest = slice(low + at + 1, high)
-                open_ = (component[rest] != component[low + at]) & (diagonal | (sides[at + 1 :] != sides[at]))
-                near = np.flatnonzero(open_)
-                if not len(near):
-                    continue
-                equal = part[at + 1 :][near] == part[at]
-                passed = sketches.estimated_jaccard(equal.sum(axis=1)) >= least
-                for k, same in zip(near[passed].tolist(), equal[passed], strict=True):
-                    # A pair that shares several buckets is compared in the first of them alone.
-                    band = int(same[sketches.BAND_REGISTERS].all(axis=1).argmax())
-                    if sketches.band_key(part[at], band) != bucket[low]:
-                        continue
-                    x, y = low + at, low + at + 1 + k
-                    if _similar(np.frombuffer(shingles[x], np.uint64), np.frombuffer(shingles[y], np.uint64), threshold):
-                        found.add((int(ids[x]), int(ids[y])))
+        ids, shingles = table["doc_id"].to_pylist(), table["shingles"].to_pylist()
+        found = {
+            (ids[x], ids[y])
+            for x, y in _near_pairs(table, least)
+            if _similar(np.frombuffer(shingles[x], np.uint64), np.frombuffer(shingles[y], np.uint64), threshold)
+        }
         return pa.table(
             {"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())}
         )
 
-    return (
-        dealt.join(sets, "doc_id")
-        .withColumn("task", F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks)))
-        .groupBy("task")
-        .applyInArrow(compare, "a long, b long")
-    )
+    # The registers tell which members may be near another one; only those need their full sets.
+    count = apart.agg(F.sum("blocks")).first()[0] or 0
+    likely = stored(spark, _by_block(dealt, count).applyInArrow(near, dealt.drop("registers").schema), "likely")
+    return _by_block(likely.join(sets, "doc_id"), likely.count()).applyInArrow(compare, "a long, b long")
+
+
+def _by_block(dealt: DataFrame, count: int) -> GroupedData:
+    """``count`` dealt rows in groups of about ``GROUP_ROWS`` that hold whole pairs of blocks."""
+    tasks = max(1, count // GROUP_ROWS)
+    return dealt.withColumn("task", F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(tasks))).groupBy("task")
+
+
+def _near_pairs(table: pa.Table, least: float) -> Iterator[tuple[int, int]]:
+    """Rows of members of different components that meet in a pair of blocks and whose registers agree enough."""
+    order = pc.sort_indices(table, [("bucket", "ascending"), ("i", "ascending"), ("j", "ascending")]).to_numpy()
+    bucket, i, j, own, component = (table[c].to_numpy()[order] for c in ("bucket", "i", "j", "own", "component"))
+    marks = np.array([np.frombuffer(m, np.uint16) for m in table["registers"].to_pylist()])[order]
+    keys = sketches.band_keys(marks).view(np.int64)
+    new = (bucket[1:] != bucket[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
+    cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
+    for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        for at in range(low, high - 1):
+            rest = slice(at + 1, high)
+            met = (component[rest] != component[at]) & ((i[low] == j[low]) | (own[rest] != own[at]))
+            others = at + 1 + np.flatnonzero(met)
+            equal = marks[others] == marks[at]
+            passed = sketches.estimated_jaccard(equal.sum(axis=1)) >= least
+            if passed.any():
+                # A pair that shares several buckets is compared in the first of them alone.
+                band = equal[passed][:, sketches.BAND_REGISTERS].all(axis=2).argmax(axis=1)
+                for other in others[passed][keys[at, band] == bucket[low]].tolist():
+                    yield int(order[at]), int(order[other])

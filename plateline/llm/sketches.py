@@ -67,11 +67,6 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return mix(keys + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def band_key(sketch: np.ndarray, band: int) -> int:
-    """One band's key of one sketch, as the signed number that tables hold."""
-    return int(band_keys(sketch[None, :])[0, band].astype(np.int64))
-
-
 def estimated_jaccard(agreeing: np.ndarray) -> np.ndarray:
     """Jaccard similarity from the number of agreeing registers, less what chance collisions add."""
     return (agreeing / REGISTERS - CHANCE) / (1 - CHANCE)

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
 
 from plateline.llm.near_duplicates import near_duplicates
 from plateline.llm.repeated_passages import without_repeated_passages
-from plateline.llm.tables import small
+from plateline.llm.tables import small, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -104,3 +105,25 @@ def test_empty_tables(spark, no_documents):
 def test_thresholds_that_the_sketches_cannot_serve_are_refused(spark, documents):
     with pytest.raises(ValueError, match="at least 0.8"):
         near_duplicates(spark, documents, threshold=0.5)
+
+
+def test_full_sets_are_sent_only_for_members_that_may_be_near_another(spark, monkeypatch):
+    rng = random.Random(3)
+    shared = [f"common{k}" for k in range(300)]
+    # Made up: all texts share half of their words, so they meet in buckets; three are near the first one.
+    rows = [(k, " ".join(shared + [f"own{k}x{n}" for n in range(150)])) for k in range(200)]
+    for k in (500, 501, 502):
+        words = rows[0][1].split()
+        words[rng.randrange(300, 450)] = f"other{k}"
+        rows.append((k, " ".join(words)))
+    sizes = {}
+
+    def counted(spark, rows, label):
+        table = stored(spark, rows, label)
+        sizes[label] = table.count()
+        return table
+
+    monkeypatch.setattr("plateline.llm.near_duplicates.stored", counted)
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in found} == brute_groups(rows)
+    assert sizes["apart"] > 100 and sizes["likely"] < sizes["apart"] / 10
