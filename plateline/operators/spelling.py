@@ -6,12 +6,13 @@ roster. A long name has too many of them; it is found by its thirds instead, one
 of which two slips must leave whole.
 
 Each name has hundreds of these texts, so only their hashes and the names' numbers
-are shuffled; the names themselves come back for the few pairs that met.
+are shuffled, once for a name that was typed and is on the roster; the names
+themselves come back for the few pairs that met.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateline.functions.columns import full_name, plain_name
@@ -58,26 +59,42 @@ def _numbered(spark: SparkSession, typed: DataFrame, roster: DataFrame) -> DataF
 
 def _candidates(names: DataFrame) -> DataFrame:
     """``(typed_id, roster_id)``: pairs of different names that may be near each other, all near ones among them."""
-    typed, roster = names.where("typed"), names.where("listed")
+    # Most keys belong to one name only. One shuffle finds the others, and just those are joined.
+    same_key = Window.partitionBy("key")
+    several = F.min("id").over(same_key) < F.max("id").over(same_key)
+    both_sides = F.max("typed").over(same_key) & F.max("listed").over(same_key)
+    shared = _keys(names).withColumn("shared", several & both_sides).where("shared").drop("shared")
+    shared = written(names.sparkSession, shared, "shared-keys")
+    typed = shared.where("typed").select(F.col("id").alias("typed_id"), "key")
+    roster = shared.where("listed").select(F.col("id").alias("roster_id"), "key")
+    # A key of few letters may have many names, which a sort-merge join can split between tasks.
+    met = typed.hint("merge").join(roster, "key")
+    return met.where("typed_id <> roster_id").select("typed_id", "roster_id").distinct()
+
+
+def _keys(names: DataFrame) -> DataFrame:
+    """``(id, typed, listed, key)``: a typed name and a roster name near each other have a key in common."""
     size = F.length("plain")
+    # A name that was typed and is on the roster has the same keys for both.
+    short = names.withColumns({"typed": F.col("typed") & (size <= SHORT + SLIPS), "listed": F.col("listed") & (size <= SHORT)})
     # The other name's length is unknown, so a typed name is cut as for each length that it may have.
     lengths = F.explode(F.sequence(size - SLIPS, size + SLIPS)).alias("size")
-    cut = typed.where(size > SHORT - SLIPS).select("id", "plain", lengths).select("id", _thirds((-1, 0, 1)))
-    asked = _letters_left_out(typed.where(size <= SHORT + SLIPS)).unionByName(cut)
-    whole = roster.where(size > SHORT).select("id", "plain", size.alias("size")).select("id", _thirds((0,)))
-    known = _letters_left_out(roster.where(size <= SHORT)).unionByName(whole)
-    # The names' stored size says nothing of the number of keys, so a broadcast must be ruled out here.
-    met = asked.withColumnRenamed("id", "typed_id").hint("merge").join(known.withColumnRenamed("id", "roster_id"), "key")
-    return met.where("typed_id <> roster_id").select("typed_id", "roster_id").distinct()
+    cut = names.where("typed").where(size > SHORT - SLIPS).select("id", "plain", lengths)
+    whole = names.where("listed").where(size > SHORT).select("id", "plain", size.alias("size"))
+    return (
+        _letters_left_out(short.where("typed or listed"))
+        .unionByName(cut.select("id", F.lit(True).alias("typed"), F.lit(False).alias("listed"), _thirds((-1, 0, 1))))
+        .unionByName(whole.select("id", F.lit(False).alias("typed"), F.lit(True).alias("listed"), _thirds((0,))))
+    )
 
 
 def _letters_left_out(names: DataFrame) -> DataFrame:
-    """``(id, key)``: a hash of each text that is left without up to two letters of a name."""
+    """``(id, typed, listed, key)``: a hash of each text that is left without up to two letters of a name."""
     left = "concat(left(plain, i - 1), substring(plain, i + 1, j - i - 1), substring(plain, j + 1))"
     # Past the end stands no letter, so i and j there leave out fewer.
     keys = f"""flatten(transform(sequence(1, length(plain) + 1), i ->
         transform(sequence(i + 1, greatest(length(plain), i) + 1), j -> xxhash64({left}))))"""
-    return names.select("id", F.explode(F.array_distinct(F.expr(keys))).alias("key"))
+    return names.select("id", "typed", "listed", F.explode(F.array_distinct(F.expr(keys))).alias("key"))
 
 
 def _thirds(shifts: tuple[int, ...]) -> Column:
